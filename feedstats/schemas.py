@@ -164,6 +164,16 @@ def mark_schema(dimension: str) -> T.StructType:
     )
 
 
+def stored_dimension_schema(table: str) -> T.StructType:
+    """Rows of a resolved dimension table: the value and its millisecond."""
+    return T.StructType(
+        [
+            T.StructField(DIMENSIONS[table], T.StringType()),
+            T.StructField("created", T.TimestampType()),
+        ]
+    )
+
+
 # Dimension tables: table name -> dimension column.
 DIMENSIONS = {
     "tweet_types": "type",
