@@ -9,13 +9,33 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
-    """The SQL text for report ``name``, or None when it has none."""
+def _read(name: str) -> str | None:
     path = resources.files(__name__).joinpath(f"{name}.sql")
     if not path.is_file():
         return None
     return path.read_text(encoding="utf-8")
 
 
+def reference_sql(name: str) -> str | None:
+    """The SQL text for report ``name``, or None when it has none.
+
+    A file may name a shared block as ``{{block}}``; the block is read from
+    ``_block.sql`` (the decoded messages, for reports over the topic).
+    """
+    text = _read(name)
+    if text is None:
+        return None
+    while "{{" in text:
+        start = text.index("{{")
+        end = text.index("}}", start)
+        block = text[start + 2 : end]
+        text = text[:start] + (_read("_" + block) or "").strip() + text[end + 2 :]
+    return text
+
+
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    return sorted(
+        p.name[:-4]
+        for p in resources.files(__name__).iterdir()
+        if p.name.endswith(".sql") and not p.name.startswith("_")
+    )
