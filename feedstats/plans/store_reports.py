@@ -136,11 +136,6 @@ def refresh_dashboard(spark: SparkSession, root: str, as_of=REPLAY_AS_OF) -> Dat
     return dashboard_rows(types, total, platforms, languages)
 
 
-def dashboard_payload(dashboard: DataFrame) -> DataFrame:
-    """The dashboard rows with each count also as text, as the charts receive it."""
-    return metrics.count_as_text(dashboard)
-
-
 def compact_post_store(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Compact the post writes into one current row per tweet id.
 
@@ -154,3 +149,9 @@ def compact_post_store(spark: SparkSession, root: str, target: str | None = None
     compacted = stored_posts(spark, root)
     versioned.publish(compacted, target, schemas.POSTS_TABLE)
     return versioned.read_current(spark, target, schemas.POSTS_TABLE, schemas.POST)
+
+
+def dashboard_payload(spark: SparkSession, root: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """The dashboard at ``as_of`` as the chart clients receive it: each count
+    also as text (``count_text``)."""
+    return metrics.count_as_text(refresh_dashboard(spark, root, as_of))

@@ -185,3 +185,9 @@ def backfill_store(spark: SparkSession, root: str, target: str | None = None) ->
     target = target or run_folder(spark, "backfill_store")
     rebuild_store(read_table(spark, root, "feed_messages"), target)
     return store_summary(spark, target)
+
+
+def exact_distinct_posts_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct posts per minute of ingest time, the answer the sketch estimates."""
+    prepare(spark)
+    return feed_health.exact_distinct_per_minute(decoded_messages(spark, root))
