@@ -138,27 +138,35 @@ def _track_latest_write(key, batches: Iterator[pd.DataFrame], state: GroupState)
     """Per tweet id: keep the greatest (batch_id, seq) write; emit count moves."""
     best = None
     for pdf in batches:
-        if len(pdf) == 0:
+        n = len(pdf)
+        if n == 0:
             continue
-        top = pdf.sort_values(["batch_id", "seq"], kind="stable").iloc[-1]
-        cand = (int(top["batch_id"]), int(top["seq"]), None if pd.isna(top["minute"]) else int(top["minute"]))
-        if best is None or cand[:2] > best[:2]:
-            best = cand
+        b = pdf["batch_id"].to_numpy()
+        s = pdf["seq"].to_numpy()
+        i = int(np.lexsort((s, b))[-1]) if n > 1 else 0
+        cand = (int(b[i]), int(s[i]))
+        if best is None or cand > best[:2]:
+            m = pdf["minute"].iat[i]
+            best = (cand[0], cand[1], None if pd.isna(m) else int(m))
     if best is None:
         return
-    old = state.get if state.exists else None
-    if old is not None and (int(old[0]), int(old[1])) >= best[:2]:
-        return
-    moves = []
-    old_minute = None if old is None or old[2] is None else int(old[2])
-    if old_minute != best[2]:
-        if old_minute is not None:
-            moves.append((old_minute, -1))
-        if best[2] is not None:
-            moves.append((best[2], 1))
+    old_minute = None
+    if state.exists:
+        old = state.get
+        if (int(old[0]), int(old[1])) >= best[:2]:
+            return
+        old_minute = None if old[2] is None else int(old[2])
     state.update(best)
-    if moves:
-        yield pd.DataFrame(moves, columns=["minute", "delta"]).astype(np.int64)
+    if old_minute == best[2]:
+        return
+    minutes, deltas = [], []
+    if old_minute is not None:
+        minutes.append(old_minute)
+        deltas.append(-1)
+    if best[2] is not None:
+        minutes.append(best[2])
+        deltas.append(1)
+    yield pd.DataFrame({"minute": np.array(minutes, dtype=np.int64), "delta": np.array(deltas, dtype=np.int64)})
 
 
 def _merge_moves(moves: DataFrame, epoch: int, folder: str) -> None:
