@@ -43,3 +43,13 @@ def encode_record(df: DataFrame) -> Column:
     """JSON text of the flat record columns of ``df`` (NULLs kept as null)."""
     fields = [F.col(rec).alias(wire) for wire, rec in schemas.WIRE_TO_RECORD.items()]
     return F.to_json(F.struct(*fields), ENCODE_OPTIONS)
+
+
+def encode_json(records: DataFrame) -> DataFrame:
+    """Messages for flat records: ``key`` (tweet id in decimal) and ``value`` (JSON)."""
+    return records.select(F.col("tweet_id").cast("string").alias("key"), encode_record(records).alias("value"))
+
+
+def decode_json(messages: DataFrame) -> DataFrame:
+    """Messages with their value parsed into the wire fields (camelCase names)."""
+    return wire_record(messages)

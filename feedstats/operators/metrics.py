@@ -110,3 +110,34 @@ def fill_minutes(counts: DataFrame) -> DataFrame:
 def count_as_text(df: DataFrame, column: str = "count") -> DataFrame:
     """The chart payload form: the count also as text, as the charts receive it."""
     return df.withColumn(f"{column}_text", F.col(column).cast("string"))
+
+
+def recent_type_counts(types: DataFrame, as_of=None, lookback_seconds: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
+    """Stored type rows per type in the look-back window: ``type, timestamp, count``."""
+    return recent_counts_by(types, "type", as_of, lookback_seconds).select("type", "timestamp", "count")
+
+
+def recent_tweet_count(posts: DataFrame, as_of=None, lookback_seconds: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
+    """Stored posts in the look-back window: one row ``timestamp, count``."""
+    return recent_total(posts, as_of, lookback_seconds)
+
+
+def platform_counts(platforms: DataFrame) -> DataFrame:
+    return counts_by(platforms, "platform")
+
+
+def language_counts(languages: DataFrame) -> DataFrame:
+    return counts_by(languages, "language")
+
+
+def platform_share(counts: DataFrame) -> DataFrame:
+    return shares(counts, "platform").select("platform", "count", "pct")
+
+
+def language_share(counts: DataFrame) -> DataFrame:
+    return shares(counts, "language").select("language", "count", "pct")
+
+
+def tweet_count_series(posts: DataFrame) -> DataFrame:
+    """Per-minute stored posts from the first to the last minute, 0 where empty."""
+    return fill_minutes(minute_counts(posts))

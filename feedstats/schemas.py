@@ -220,4 +220,8 @@ SCHEMAS = {
     "type_marks": mark_schema("type"),
     "platform_marks": mark_schema("platform"),
     "language_marks": mark_schema("language"),
+    # The fan-out store's dimension tables share the write-file layout.
+    "tweet_types": mark_schema("type"),
+    "platform_types": mark_schema("platform"),
+    "languages": mark_schema("language"),
 }

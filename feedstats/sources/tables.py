@@ -59,3 +59,10 @@ def stream_table(
     if fs.is_file(spark, single):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(posixpath.join(root.rstrip("/"), name))
+
+
+def read_statuses(spark: SparkSession, root: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw status feed with its declared nested schema, in batch or as a stream."""
+    if streaming:
+        return stream_table(spark, root, "raw_statuses", max_files_per_trigger=max_files_per_trigger)
+    return read_table(spark, root, "raw_statuses")

@@ -93,3 +93,30 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, starting
         "value",
         F.col("timestamp").alias("published_at"),
     )
+
+
+def read_topic(spark: SparkSession, source: str, topic_name: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
+    """Subscribe to the topic as a stream of ``feed_messages`` rows.
+
+    ``source`` is Kafka bootstrap servers when ``topic_name`` is given, else
+    the folder holding the topic's ``feed_messages`` table.
+    """
+    if topic_name:
+        return read_kafka(spark, source, topic_name, starting_offsets)
+    from feedstats.sources.tables import stream_table
+
+    return stream_table(spark, source, "feed_messages")
+
+
+def write_topic(messages: DataFrame, folder: str, checkpoint: str, trigger_seconds: int | None = 10,
+                bootstrap_servers: str | None = None, topic_name: str | None = None):
+    """Publish a stream of ``seq, key, value`` messages (Kafka with acks=all, or the file sink)."""
+    from feedstats.streaming.runner import with_trigger
+
+    if bootstrap_servers:
+        writer = messages.select("key", "value").writeStream.format("kafka").options(
+            **kafka_options(bootstrap_servers, topic_name or "")
+        )
+    else:
+        writer = messages.select("seq", "key", "value").writeStream.format("parquet").option("path", folder)
+    return with_trigger(writer.option("checkpointLocation", checkpoint), trigger_seconds).start()

@@ -42,15 +42,8 @@ def start_ingest(
     compiled = keywords.compile_terms(terms)
     if compiled is None:
         return _start_joined(statuses, terms, topic_folder, checkpoint, trigger_seconds)
-    messages = to_messages(flatten_statuses(keywords.match_inline(statuses, compiled))).select("seq", "key", "value")
-    if bootstrap_servers:
-        writer = messages.select("key", "value").writeStream.format("kafka").options(
-            **topic.kafka_options(bootstrap_servers, topic_name or "")
-        )
-    else:
-        writer = messages.writeStream.format("parquet").option("path", topic_folder)
-    writer = writer.option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger_seconds).start()
+    messages = to_messages(flatten_statuses(keywords.match_inline(statuses, compiled)))
+    return topic.write_topic(messages, topic_folder, checkpoint, trigger_seconds, bootstrap_servers, topic_name)
 
 
 def _start_joined(statuses, terms, topic_folder, checkpoint, trigger_seconds) -> StreamingQuery:
@@ -60,3 +53,26 @@ def _start_joined(statuses, terms, topic_folder, checkpoint, trigger_seconds) ->
 
     writer = statuses.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger_seconds).start()
+
+
+def run_ingest(
+    spark,
+    source_root: str,
+    topic_folder: str,
+    checkpoint: str,
+    terms_root: str | None = None,
+    trigger_seconds: int | None = INGEST_TRIGGER_SECONDS,
+    bootstrap_servers: str | None = None,
+    topic_name: str | None = None,
+) -> StreamingQuery:
+    """Start ingest over the statuses landing under ``source_root``.
+
+    The tracked terms are read from ``terms_root`` (default: the same root).
+    """
+    from feedstats.sources.tables import read_table, read_statuses
+
+    terms = read_table(spark, terms_root or source_root, "tracked_terms")
+    return start_ingest(
+        read_statuses(spark, source_root, streaming=True), terms, topic_folder, checkpoint,
+        trigger_seconds, bootstrap_servers, topic_name,
+    )

@@ -74,6 +74,11 @@ def dimension_counts(marks: DataFrame, dimension: str) -> DataFrame:
     )
 
 
+def live_counts(marks: DataFrame, dimension: str) -> DataFrame:
+    """The streaming all-time counts per value of a dimension-table stream (not started)."""
+    return dimension_counts(marks, dimension)
+
+
 def start_dimension_counts(
     marks: DataFrame, dimension: str, folder: str, checkpoint: str, trigger_seconds: int | None = LIVE_TRIGGER_SECONDS
 ) -> StreamingQuery:

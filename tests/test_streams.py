@@ -50,7 +50,7 @@ def test_hand_worked_topic(spark, scratch):
     from feedstats.sources.tables import stream_table
 
     store_root, ck = os.path.join(scratch, "store"), os.path.join(scratch, "ck")
-    run_to_end(store_stream.start_store_stream(stream_table(spark, src, "feed_messages", max_files_per_trigger=1), store_root, ck, None))
+    run_to_end(store_stream.run_fanout(stream_table(spark, src, "feed_messages", max_files_per_trigger=1), store_root, ck, None))
     posts = {r.tweet_id: r for r in store_stream.read_posts(spark, store_root).collect()}
     assert len(posts) == 6 and posts[1].created == dt.datetime(2024, 1, 1, 0, 1, 30)
     rejects = {(r.seq, r.table_name) for r in store_stream.read_rejects(spark, store_root).collect()}
@@ -139,3 +139,26 @@ def test_live_counts_restart_from_checkpoint(spark, scratch):
         run_to_end(live.start_dimension_counts(src, "platform", out, ck, None))
     got = {r.platform: (r.timestamp, r["count"]) for r in live.read_dimension_counts(spark, out, "platform").collect()}
     assert got == {"Web": (t0 + dt.timedelta(seconds=1), 2), "Phone": (t0, 2)}
+
+
+def test_reset_starts_an_empty_store_and_keeps_the_old_one(spark, scratch):
+    rows = list(enumerate(HAND_MESSAGES, start=1))
+    first = store_stream.reset_tables(spark, scratch)
+    store_stream.write_store_batch(_messages(spark, rows), 0, first)
+    assert store_stream.read_posts(spark, first).count() == 6
+    second = store_stream.reset_tables(spark, scratch)
+    assert store_stream.current_store(spark, scratch) == second != first
+    assert store_stream.read_posts(spark, second).count() == 0
+    assert store_stream.read_posts(spark, first).count() == 6
+
+
+def test_live_counts_over_the_fanout_store(spark, scratch):
+    from feedstats.sources.tables import stream_table
+
+    rows = list(enumerate(HAND_MESSAGES, start=1))
+    store = os.path.join(scratch, "store")
+    store_stream.write_store_batch(_messages(spark, rows), 0, store)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run_to_end(live.start_dimension_counts(stream_table(spark, store, "platform_types"), "platform", out, ck, None))
+    got = {r.platform: r["count"] for r in live.read_dimension_counts(spark, out, "platform").collect()}
+    assert got == {"Phone": 4, "Web": 1}
