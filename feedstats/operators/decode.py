@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedstats import schemas
 from feedstats.functions.codec import parse_wire

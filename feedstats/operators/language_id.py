@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedstats.functions.text import tokens
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 SMOOTHING = 0.1
 UNDETERMINED = "und"
 

@@ -33,10 +33,12 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[str], columns: lis
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
-    latest = (
-        df.filter(not_null)
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order])).alias("_latest"))
+    grouped = df.filter(not_null).groupBy(*keys)
+    if len(columns) == 1 and len(order) == 1:
+        # Fixed-width value and order: Spark can keep the buffer in a hash map.
+        return grouped.agg(F.max_by(F.col(columns[0]), F.col(order[0])).alias(columns[0]))
+    latest = grouped.agg(
+        F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order])).alias("_latest")
     )
     return latest.select(*keys, *[F.col("_latest").getField(c).alias(c) for c in columns])
 

@@ -7,6 +7,7 @@ parsed facts once to the session's checkpoint folder and read them back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from feedstats import schemas
 from feedstats.functions.timecols import to_store_precision
 from feedstats.operators import classify, fanout, feed_health, metrics
 from feedstats.operators.decode import decode_messages as decode
+from feedstats.operators.store import latest_by_key
 from feedstats.plans.store_reports import REPLAY_AS_OF, dashboard_rows
 from feedstats.session import prepare, run_folder
 from feedstats.sources import versioned
@@ -116,7 +118,11 @@ def recent_type_counts_strict(decoded: DataFrame, as_of=REPLAY_AS_OF) -> DataFra
 
 
 def shared_facts(facts: DataFrame) -> DataFrame:
-    """Write parsed facts once to the checkpoint folder and read them back."""
+    """Write parsed facts once to the checkpoint folder and read them back.
+
+    Used where a lazily returned result has several branches over one parse;
+    callers narrow the facts to the columns the branches need first.
+    """
     return facts.checkpoint(eager=True)
 
 
@@ -124,8 +130,12 @@ def dashboard_from_topic(spark: SparkSession, root: str, as_of=REPLAY_AS_OF) ->
     """The four dashboard results at ``as_of``, built straight from the topic log
     through the store tables it would build (posts last by ``seq``)."""
     prepare(spark)
-    facts = shared_facts(_facts(spark, root))
-    posts = fanout.build_posts(facts)
+    narrow = _facts(spark, root).select("seq", "tweet_id", "created", "language", "labels", "platform")
+    facts = shared_facts(narrow)
+    post_writes = facts.filter(F.col("tweet_id").isNotNull()).select(
+        "tweet_id", to_store_precision("created").alias("created"), "seq"
+    )
+    posts = latest_by_key(post_writes, ["tweet_id"], ["seq"], ["created"])
     types = fanout.build_dimension(facts, "tweet_types")
     platforms = fanout.build_dimension(facts, "platform_types")
     languages = fanout.build_dimension(facts, "languages")
@@ -141,19 +151,25 @@ def rebuild_store(messages: DataFrame, target: str) -> dict[str, str]:
     """Rebuild the four store tables and the rejects from a whole topic log.
 
     Each table is written as a new version under ``target`` and readers are
-    switched to it only after the write completed. Returns table -> path.
+    switched to it only after the write completed. The parsed facts are kept
+    (memory, then local disk) for the five writes; a lost executor's part is
+    parsed again from the log. Returns table -> path.
     """
-    facts = shared_facts(fanout.message_facts(decode(messages, keep=["value"]), keep=["value"]))
-    paths = {schemas.POSTS_TABLE: versioned.publish(fanout.build_posts(facts), target, schemas.POSTS_TABLE)}
-    for table in schemas.DIMENSIONS:
-        paths[table] = versioned.publish(fanout.build_dimension(facts, table), target, table)
-    rejects = facts.select(
-        "seq",
-        F.explode("rejected_by").alias("table_name"),
-        F.col("value").cast("string").alias("value"),
-        F.lit(0).cast("long").alias("batch_id"),
-    )
-    paths["rejects"] = versioned.publish(rejects, target, "rejects")
+    facts = fanout.message_facts(decode(messages, keep=["value"]), keep=["value"])
+    facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        paths = {schemas.POSTS_TABLE: versioned.publish(fanout.build_posts(facts), target, schemas.POSTS_TABLE)}
+        for table in schemas.DIMENSIONS:
+            paths[table] = versioned.publish(fanout.build_dimension(facts, table), target, table)
+        rejects = facts.select(
+            "seq",
+            F.explode("rejected_by").alias("table_name"),
+            F.col("value").cast("string").alias("value"),
+            F.lit(0).cast("long").alias("batch_id"),
+        )
+        paths["rejects"] = versioned.publish(rejects, target, "rejects")
+    finally:
+        facts.unpersist()
     return paths
 
 

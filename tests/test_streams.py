@@ -4,7 +4,6 @@ replays, the watermark and moving post counts."""
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from feedstats import schemas
 from feedstats.operators import metrics
