@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats import schemas
+from feedstats.functions.timecols import to_store_precision
 from feedstats.operators import metrics, store
 from feedstats.session import prepare, run_folder
 from feedstats.sources import versioned
@@ -21,10 +22,18 @@ from feedstats.sources.tables import read_table
 REPLAY_AS_OF = "2024-05-06T03:00:00"
 
 
-def stored_dimension(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Resolve a dimension table's write files to its stored rows."""
+def stored_dimension(spark: SparkSession, root: str, table: str, collapse: bool = True) -> DataFrame:
+    """Resolve a dimension table's write files to its stored rows.
+
+    ``collapse=False`` keeps every storable write (one per post and label)
+    instead of one row per ``(value, millisecond)``, to count posts rather
+    than milliseconds.
+    """
     dim = schemas.DIMENSIONS[table]
-    return store.collapse_by_key(read_table(spark, root, schemas.MARK_TABLES[table]), dim)
+    marks = read_table(spark, root, schemas.MARK_TABLES[table])
+    if collapse:
+        return store.collapse_by_key(marks, dim)
+    return marks.filter(store.storable(dim)).select(dim, to_store_precision("created").alias("created"))
 
 
 def stored_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -55,10 +64,10 @@ def latest_posts(spark: SparkSession, root: str) -> DataFrame:
     return stored_posts(spark, root)
 
 
-def recent_type_counts(spark: SparkSession, root: str, as_of=REPLAY_AS_OF) -> DataFrame:
+def recent_type_counts(spark: SparkSession, root: str, as_of=REPLAY_AS_OF, collapse: bool = True) -> DataFrame:
     """Stored type rows per type in the minute up to ``as_of``, with the latest time."""
     prepare(spark)
-    types = stored_dimension(spark, root, "tweet_types")
+    types = stored_dimension(spark, root, "tweet_types", collapse)
     return metrics.recent_counts_by(types, "type", as_of).select("type", "timestamp", "count")
 
 
@@ -68,16 +77,16 @@ def recent_post_count(spark: SparkSession, root: str, as_of=REPLAY_AS_OF) -> Dat
     return metrics.recent_total(stored_posts(spark, root), as_of)
 
 
-def platform_counts(spark: SparkSession, root: str) -> DataFrame:
+def platform_counts(spark: SparkSession, root: str, collapse: bool = True) -> DataFrame:
     """All-time stored rows and latest time per platform."""
     prepare(spark)
-    return metrics.counts_by(stored_dimension(spark, root, "platform_types"), "platform")
+    return metrics.counts_by(stored_dimension(spark, root, "platform_types", collapse), "platform")
 
 
-def language_counts(spark: SparkSession, root: str) -> DataFrame:
+def language_counts(spark: SparkSession, root: str, collapse: bool = True) -> DataFrame:
     """All-time stored rows and latest time per language."""
     prepare(spark)
-    return metrics.counts_by(stored_dimension(spark, root, "languages"), "language")
+    return metrics.counts_by(stored_dimension(spark, root, "languages", collapse), "language")
 
 
 def platform_share(spark: SparkSession, root: str) -> DataFrame:
@@ -90,10 +99,10 @@ def language_share(spark: SparkSession, root: str) -> DataFrame:
     return metrics.shares(language_counts(spark, root), "language").select("language", "count", "pct")
 
 
-def type_series(spark: SparkSession, root: str) -> DataFrame:
+def type_series(spark: SparkSession, root: str, collapse: bool = True) -> DataFrame:
     """Per-minute stacked counts of the four post types."""
     prepare(spark)
-    return metrics.type_series(stored_dimension(spark, root, "tweet_types"))
+    return metrics.type_series(stored_dimension(spark, root, "tweet_types", collapse))
 
 
 def post_count_series(spark: SparkSession, root: str) -> DataFrame:

@@ -47,3 +47,17 @@ def test_collapse_is_idempotent(spark, sf01):
     once = store_reports.collapse_platform_types(spark, sf01)
     twice = collapse_by_key(once, "platform")
     assert sorted(once.collect()) == sorted(twice.select("platform", "created").collect())
+
+
+def test_uncollapsed_counts_count_every_storable_write(spark, sf01):
+    from compare import duck
+
+    got = {r.platform: r["count"] for r in store_reports.platform_counts(spark, sf01, collapse=False).collect()}
+    want = dict(
+        duck(sf01)
+        .execute("SELECT platform, count(*) FROM platform_marks WHERE created IS NOT NULL AND platform <> '' GROUP BY platform")
+        .fetchall()
+    )
+    assert got == want
+    collapsed = {r.platform: r["count"] for r in store_reports.platform_counts(spark, sf01).collect()}
+    assert all(collapsed[k] <= v for k, v in got.items())
