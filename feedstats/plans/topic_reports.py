@@ -155,7 +155,7 @@ def rebuild_store(messages: DataFrame, target: str) -> dict[str, str]:
     (memory, then local disk) for the five writes; a lost executor's part is
     parsed again from the log. Returns table -> path.
     """
-    facts = fanout.message_facts(decode(messages, keep=["value"]), keep=["value"])
+    facts = fanout.keep_value_of_rejects(fanout.message_facts(decode(messages, keep=["value"]), keep=["value"]))
     facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         paths = {schemas.POSTS_TABLE: versioned.publish(fanout.build_posts(facts), target, schemas.POSTS_TABLE)}

@@ -54,6 +54,8 @@ def test_hand_worked_topic(spark, scratch):
     assert len(posts) == 6 and posts[1].created == dt.datetime(2024, 1, 1, 0, 1, 30)
     rejects = {(r.seq, r.table_name) for r in store_stream.read_rejects(spark, store_root).collect()}
     assert rejects == {(8, "posts"), (8, "languages"), (8, "platform_types"), (7, "platform_types")}
+    values = {r.seq: r.value for r in store_stream.read_rejects(spark, store_root).collect()}
+    assert values[8] == "not json" and values[7] == HAND_MESSAGES[6]
     as_of = "2024-01-01T00:02:00"
     types = metrics.recent_counts_by(store_stream.read_dimension(spark, store_root, "tweet_types"), "type", as_of)
     total = metrics.recent_total(store_stream.read_posts(spark, store_root), as_of)
