@@ -1,0 +1 @@
+"""Column functions: JSON codec, text, and time."""

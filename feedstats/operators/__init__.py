@@ -1,0 +1 @@
+"""DataFrame transforms the reports are built from."""

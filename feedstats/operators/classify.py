@@ -30,6 +30,7 @@ def _is_true(cond: Column) -> Column:
 
 
 def type_conditions(strict: bool = False, retweet_col: str = "is_retweeted") -> dict[str, Column]:
+    """The condition for each type label (NULL comparisons count as false)."""
     rt = F.col(retweet_col)
     reply = F.col("reply_user_id")
     quote = F.col("quoted_status_id")
@@ -72,18 +73,22 @@ def _labelled(df: DataFrame, label: str, cond: Column) -> DataFrame:
 
 
 def retweets(df: DataFrame) -> DataFrame:
+    """Posts that are retweets, labelled ``Retweet``: ``created, type``."""
     return _labelled(df, schemas.RETWEET, type_conditions()[schemas.RETWEET])
 
 
 def replies(df: DataFrame) -> DataFrame:
+    """Posts that are replies, labelled ``Reply``: ``created, type``."""
     return _labelled(df, schemas.REPLY, type_conditions()[schemas.REPLY])
 
 
 def quotes(df: DataFrame) -> DataFrame:
+    """Posts that quote another, labelled ``Quote``: ``created, type``."""
     return _labelled(df, schemas.QUOTE, type_conditions()[schemas.QUOTE])
 
 
 def regular_tweets(df: DataFrame, strict: bool = False) -> DataFrame:
+    """Posts earning the Regular label (overlapping rule unless ``strict``)."""
     return _labelled(df, schemas.REGULAR, type_conditions(strict)[schemas.REGULAR])
 
 
@@ -94,5 +99,6 @@ def platform_events(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def language_events(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns, ``created`` and the language code as given."""
     keep = keep if keep is not None else []
     return df.select(*keep, "created", "language")

@@ -123,18 +123,22 @@ def recent_tweet_count(posts: DataFrame, as_of=None, lookback_seconds: int = DEF
 
 
 def platform_counts(platforms: DataFrame) -> DataFrame:
+    """All-time rows and latest time per platform."""
     return counts_by(platforms, "platform")
 
 
 def language_counts(languages: DataFrame) -> DataFrame:
+    """All-time rows and latest time per language."""
     return counts_by(languages, "language")
 
 
 def platform_share(counts: DataFrame) -> DataFrame:
+    """Each platform's percentage of all rows, to one decimal."""
     return shares(counts, "platform").select("platform", "count", "pct")
 
 
 def language_share(counts: DataFrame) -> DataFrame:
+    """Each language's percentage of all rows, to one decimal."""
     return shares(counts, "language").select("language", "count", "pct")
 
 

@@ -34,6 +34,7 @@ def reference_sql(name: str) -> str | None:
 
 
 def available() -> list[str]:
+    """Names of the reports that have a statement."""
     return sorted(
         p.name[:-4]
         for p in resources.files(__name__).iterdir()

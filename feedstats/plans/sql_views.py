@@ -34,6 +34,7 @@ DASHBOARD_STATEMENTS = {
 
 
 def register_lookback_function(spark: SparkSession, lookback_seconds: int = 60) -> None:
+    """Register ``refreshsub(ts)``: ``ts`` minus the look-back (60 s by default)."""
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {LOOKBACK_FUNCTION}(t TIMESTAMP) RETURNS TIMESTAMP "
         f"RETURN t - make_interval(0, 0, 0, 0, 0, 0, {int(lookback_seconds)})"

@@ -20,10 +20,12 @@ from feedstats.sources.tables import read_table
 
 
 def statuses(spark: SparkSession, root: str) -> DataFrame:
+    """The raw status table under ``root``."""
     return read_table(spark, root, "raw_statuses")
 
 
 def terms(spark: SparkSession, root: str) -> DataFrame:
+    """The tracked term list under ``root``."""
     return read_table(spark, root, "tracked_terms")
 
 

@@ -37,6 +37,7 @@ def stored_dimension(spark: SparkSession, root: str, table: str, collapse: bool
 
 
 def stored_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve the post writes under ``root`` to the post table (last write per tweet id)."""
     return store.latest_posts(read_table(spark, root, "post_writes"))
 
 

@@ -23,6 +23,7 @@ from feedstats.sources.tables import read_table
 
 
 def decoded_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The topic log under ``root`` with every value decoded (one parse)."""
     return decode(read_table(spark, root, "feed_messages"))
 
 

@@ -17,11 +17,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing file."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
@@ -40,25 +42,28 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
-def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file so readers see the old or the new content.
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all.
 
-    The content goes to a sibling file first, which is then renamed over the
-    target. Only that sibling, made here, is ever removed.
+    The content is written under a hidden sibling name and then renamed to
+    ``path``, which must not exist yet. Nothing is overwritten or removed.
     """
     fs, hpath = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + f".{jvm.java.util.UUID.randomUUID().toString()}.tmp")
-    out = fs.create(tmp, True)
+    parent = hpath.getParent()
+    tmp = jvm.org.apache.hadoop.fs.Path(parent, f".{hpath.getName()}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        # Rename does not replace on every file system; swap via a backup name.
-        backup = jvm.org.apache.hadoop.fs.Path(path + f".{jvm.java.util.UUID.randomUUID().toString()}.old")
-        fs.rename(hpath, backup)
-        fs.rename(tmp, hpath)
-        fs.delete(backup, False)
-    else:
-        fs.rename(tmp, hpath)
+    if not fs.rename(tmp, hpath):
+        raise RuntimeError(f"could not publish {path}")
+
+
+def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the entries of ``folder`` that start with ``prefix``."""
+    fs, hpath = _fs_and_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.getPath().getName().startswith(prefix))

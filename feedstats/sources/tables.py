@@ -18,6 +18,7 @@ from feedstats.sources import fs
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` stored as one Parquet file under ``root``."""
     return posixpath.join(root.rstrip("/"), f"{name}.parquet")
 
 

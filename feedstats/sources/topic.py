@@ -27,6 +27,7 @@ TOPIC_MESSAGE = T.StructType(
 
 
 def kafka_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
+    """Options of the Kafka sink: servers, topic and ``acks=all``."""
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, "kafka.acks": "all"}
 
 
@@ -66,6 +67,7 @@ def publish_all(messages: DataFrame, root: str, name: str = "topic") -> str:
 
 
 def read_published(spark: SparkSession, root: str, name: str = "topic") -> DataFrame:
+    """The messages of the topic version readers currently see."""
     return versioned.read_current(spark, root, name, TOPIC_MESSAGE)
 
 

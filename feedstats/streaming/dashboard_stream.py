@@ -38,6 +38,7 @@ def start_dashboard_refresh(
     trigger_seconds: int | None = REFRESH_SECONDS,
     as_of=None,
 ) -> StreamingQuery:
+    """Start refreshing the dashboard of ``store_root`` into snapshots under ``out_folder``."""
     posts = spark.readStream.schema(store_stream.STORED_POST).parquet(store_stream.table_folder(store_root, "posts"))
 
     def refresh(_: DataFrame, epoch: int) -> None:

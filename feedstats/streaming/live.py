@@ -69,6 +69,7 @@ def stored_marks(marks: DataFrame, dimension: str) -> DataFrame:
 
 
 def dimension_counts(marks: DataFrame, dimension: str) -> DataFrame:
+    """Streaming all-time counts per value, columns ``value, timestamp, count``."""
     return metrics.counts_by(stored_marks(marks, dimension), dimension).select(
         F.col(dimension).alias("value"), "timestamp", "count"
     )
@@ -87,6 +88,7 @@ def start_dimension_counts(
 
 
 def read_dimension_counts(spark: SparkSession, folder: str, dimension: str) -> DataFrame:
+    """The newest live counts, with the value column named ``dimension``."""
     latest = snapshots.read_latest(spark, folder, DIMENSION_COUNTS)
     return latest.select(F.col("value").alias(dimension), "timestamp", "count")
 
@@ -98,6 +100,7 @@ def start_type_series(marks: DataFrame, folder: str, checkpoint: str, trigger_se
 
 
 def read_type_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest live type series."""
     return snapshots.read_latest(spark, folder, TYPE_SERIES)
 
 
@@ -114,6 +117,7 @@ def start_distinct_posts_per_minute(
 
 
 def read_distinct_posts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest live distinct posts per minute."""
     return snapshots.read_latest(spark, folder, MINUTE_POSTS)
 
 
@@ -128,6 +132,7 @@ def start_recent_type_counts_strict(
 
 
 def read_recent_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest live strict-rule type counts."""
     return snapshots.read_latest(spark, folder, TYPE_COUNTS)
 
 

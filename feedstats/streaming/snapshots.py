@@ -18,6 +18,7 @@ EPOCH = "epoch"
 
 
 def append_snapshot(result: DataFrame, folder: str, epoch: int) -> None:
+    """Append ``result`` as the snapshot of micro-batch ``epoch``."""
     result.withColumn(EPOCH, F.lit(int(epoch)).cast("long")).write.mode("append").partitionBy(EPOCH).parquet(folder)
 
 
