@@ -1,12 +1,11 @@
 """The store as Spark SQL views, for dashboards written as SQL.
 
 ``register_store_views`` resolves the store's write files and registers the
-four keyed tables as temporary views (``twitter_data``, ``tweet_types``,
+four keyed tables as temporary views (``posts``, ``tweet_types``,
 ``platform_types``, ``languages``), plus the look-back function
 ``refreshsub(ts)`` (``ts - 60 seconds``). The dashboard statements below then
-run on Spark unchanged in spirit from a CQL dashboard: Catalyst pushes the
-column selection to the Parquet scans and plans the same partial
-aggregations as the DataFrame reports.
+run as plain Spark SQL: Catalyst pushes the column selection to the Parquet
+scans and plans the same partial aggregations as the DataFrame reports.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ DASHBOARD_STATEMENTS = {
         "WHERE created >= refreshsub(TIMESTAMP '{as_of}') AND created <= TIMESTAMP '{as_of}' GROUP BY type"
     ),
     "tweet_count": (
-        "SELECT max(created) AS `timestamp`, CAST(count(1) AS STRING) AS `count` FROM twitter_data "
+        "SELECT max(created) AS `timestamp`, CAST(count(1) AS STRING) AS `count` FROM posts "
         "WHERE created >= refreshsub(TIMESTAMP '{as_of}') AND created <= TIMESTAMP '{as_of}'"
     ),
     "platform": "SELECT max(created) AS `timestamp`, platform, CAST(count(1) AS STRING) AS `count` FROM platform_types GROUP BY platform",
@@ -44,7 +43,7 @@ def register_lookback_function(spark: SparkSession, lookback_seconds: int = 60)
 def register_store_views(spark: SparkSession, root: str) -> None:
     """Register the resolved store tables of ``root`` as temporary views."""
     prepare(spark)
-    store_reports.stored_posts(spark, root).createOrReplaceTempView("twitter_data")
+    store_reports.stored_posts(spark, root).createOrReplaceTempView("posts")
     for table in ("tweet_types", "platform_types", "languages"):
         store_reports.stored_dimension(spark, root, table).createOrReplaceTempView(table)
     register_lookback_function(spark)
