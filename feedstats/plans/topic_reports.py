@@ -17,7 +17,7 @@ from feedstats.operators import classify, fanout, feed_health, metrics
 from feedstats.operators.decode import decode_messages as decode
 from feedstats.operators.store import latest_by_key
 from feedstats.plans.store_reports import REPLAY_AS_OF, dashboard_rows
-from feedstats.session import prepare, run_folder
+from feedstats.session import checkpoint_root, prepare, run_folder
 from feedstats.sources import versioned
 from feedstats.sources.tables import read_table
 
@@ -124,6 +124,7 @@ def shared_facts(facts: DataFrame) -> DataFrame:
     Used where a lazily returned result has several branches over one parse;
     callers narrow the facts to the columns the branches need first.
     """
+    checkpoint_root(facts.sparkSession)
     return facts.checkpoint(eager=True)
 
 
