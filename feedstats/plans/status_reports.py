@@ -112,3 +112,21 @@ def guess_language(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language codes for held-out and undetermined statuses."""
     prepare(spark)
     return language_id.guess_language(statuses(spark, root))
+
+
+def term_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of arrival and active term: matching statuses and the term's
+    share of all matching statuses that hour, in percent to one decimal.
+
+    A status matching two terms counts for both, so shares of an hour can sum
+    to more than 100.
+    """
+    prepare(spark)
+    matched = keywords.track_keywords(statuses(spark, root).select("seq", "text", "received_at"), terms(spark, root))
+    hourly = matched.select("seq", F.explode("term_ids").alias("term_id"), floor_to_interval("received_at", 3600).alias("hour"))
+    per_term = hourly.groupBy("hour", "term_id").agg(F.count(F.lit(1)).alias("statuses"))
+    per_hour = matched.groupBy(floor_to_interval("received_at", 3600).alias("hour")).agg(F.count(F.lit(1)).alias("_matched"))
+    tenths = F.expr("(statuses * 2000 + _matched) div (_matched * 2)")
+    return per_term.join(per_hour, "hour").select(
+        "hour", "term_id", "statuses", (tenths.cast("double") / F.lit(10.0)).alias("pct")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats import schemas
-from feedstats.functions.timecols import to_store_precision
+from feedstats.functions.timecols import floor_to_interval, to_store_precision
 from feedstats.operators import metrics, store
 from feedstats.session import prepare, run_folder
 from feedstats.sources import versioned
@@ -165,3 +165,56 @@ def dashboard_payload(spark: SparkSession, root: str, as_of=REPLAY_AS_OF) -> Dat
     """The dashboard at ``as_of`` as the chart clients receive it: each count
     also as text (``count_text``)."""
     return metrics.count_as_text(refresh_dashboard(spark, root, as_of))
+
+
+def _join_hours(written: DataFrame, held: DataFrame) -> DataFrame:
+    """Full join of two per-hour tables; the NULL hour matches itself."""
+    h = held.withColumnRenamed("hour", "_held_hour")
+    joined = written.join(h, written["hour"].eqNullSafe(h["_held_hour"]), "full")
+    return joined.select(
+        F.coalesce("hour", "_held_hour").alias("hour"),
+        *[c for c in joined.columns if c not in ("hour", "_held_hour")],
+    )
+
+
+def store_write_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per store table and hour of ``created``: rows written, rows rejected and
+    rows the table holds after resolution.
+
+    For the dimension tables the held rows are the distinct
+    ``(value, millisecond)`` keys; for the post table they are the posts whose
+    last write falls in the hour. Rows without a ``created`` fall in a NULL
+    hour. Written minus held rows shows how much replays, same-millisecond
+    merges and rewrites collapse.
+    """
+    prepare(spark)
+    hour = lambda c: floor_to_interval(c, 3600)
+    parts = []
+    for table, marks in schemas.MARK_TABLES.items():
+        dim = schemas.DIMENSIONS[table]
+        rows = read_table(spark, root, marks)
+        written = rows.groupBy(hour("created").alias("hour")).agg(
+            F.count(F.lit(1)).alias("written_rows"),
+            F.count(F.when(~store.storable(dim), F.lit(1))).alias("rejected_rows"),
+        )
+        held = store.collapse_by_key(rows, dim).groupBy(hour("created").alias("hour")).agg(
+            F.count(F.lit(1)).alias("stored_rows")
+        )
+        parts.append(_join_hours(written, held).withColumn("table_name", F.lit(table)))
+    writes = read_table(spark, root, "post_writes")
+    written = writes.groupBy(hour("created").alias("hour")).agg(
+        F.count(F.lit(1)).alias("written_rows"),
+        F.count(F.when(F.col("tweet_id").isNull(), F.lit(1))).alias("rejected_rows"),
+    )
+    held = store.latest_posts(writes).groupBy(hour("created").alias("hour")).agg(F.count(F.lit(1)).alias("stored_rows"))
+    parts.append(_join_hours(written, held).withColumn("table_name", F.lit(schemas.POSTS_TABLE)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(
+        "table_name",
+        "hour",
+        F.coalesce("written_rows", F.lit(0)).alias("written_rows"),
+        F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"),
+        F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
+    )

@@ -92,3 +92,9 @@ def test_guess_language_holdout_accuracy(spark, sf01):
     assert {r.predicted for r in rows} <= codes
     seqs = {r[0] for r in duck(sf01).execute("SELECT seq FROM raw_statuses WHERE seq % 10 = 0 AND lang <> 'und' OR lang IS NULL OR lang = 'und'").fetchall()}
     assert {r.seq for r in rows} == seqs
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_term_share_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(status_reports.term_share(spark, root), duck(root), reference_sql("term_share"))

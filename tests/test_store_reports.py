@@ -61,3 +61,9 @@ def test_uncollapsed_counts_count_every_storable_write(spark, sf01):
     assert got == want
     collapsed = {r.platform: r["count"] for r in store_reports.platform_counts(spark, sf01).collect()}
     assert all(collapsed[k] <= v for k, v in got.items())
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_store_write_health_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(store_reports.store_write_health(spark, root), duck(root), reference_sql("store_write_health"))
