@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats import schemas
-from feedstats.functions.timecols import to_store_precision
+from feedstats.functions.timecols import floor_to_interval, to_store_precision
 from feedstats.operators import classify, fanout, feed_health, metrics
 from feedstats.operators.decode import decode_messages as decode
 from feedstats.operators.store import latest_by_key
@@ -209,3 +209,14 @@ def exact_distinct_posts_per_minute(spark: SparkSession, root: str) -> DataFrame
     """Exact distinct posts per minute of ingest time, the answer the sketch estimates."""
     prepare(spark)
     return feed_health.exact_distinct_per_minute(decoded_messages(spark, root))
+
+
+def late_message_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Per minute of ingest time: messages a 10-second watermark could drop,
+    and how far behind the newest earlier message the worst of them was."""
+    prepare(spark)
+    late = feed_health.late_messages(decoded_messages(spark, root))
+    return late.groupBy(floor_to_interval("created", 60).alias("minute")).agg(
+        F.count(F.lit(1)).alias("late_messages"),
+        F.max("behind_micros").alias("max_behind_micros"),
+    )

@@ -19,6 +19,7 @@ REPORTS = [
     "reject_messages",
     "type_counts_uncollapsed",
     "late_messages",
+    "late_message_minutes",
     "redelivered_posts",
     "dashboard_from_topic",
     "backfill_store",
