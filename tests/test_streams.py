@@ -163,3 +163,20 @@ def test_live_counts_over_the_fanout_store(spark, scratch):
     run_to_end(live.start_dimension_counts(stream_table(spark, store, "platform_types"), "platform", out, ck, None))
     got = {r.platform: r["count"] for r in live.read_dimension_counts(spark, out, "platform").collect()}
     assert got == {"Phone": 4, "Web": 1}
+
+
+def test_compacted_store_reads_the_same(spark, scratch):
+    from feedstats import schemas as s
+    from feedstats.sources import versioned
+
+    rows = list(enumerate(HAND_MESSAGES, start=1))
+    store = os.path.join(scratch, "store")
+    batch = _messages(spark, rows)
+    store_stream.write_store_batch(batch, 0, store)
+    store_stream.write_store_batch(batch, 0, store)
+    target = os.path.join(scratch, "compacted")
+    store_stream.compact_store(spark, store, target)
+    posts = versioned.read_current(spark, target, s.POSTS_TABLE, s.POST)
+    assert sorted(posts.collect()) == sorted(store_stream.read_posts(spark, store).collect())
+    langs = versioned.read_current(spark, target, "languages", s.stored_dimension_schema("languages"))
+    assert sorted(langs.collect()) == sorted(store_stream.read_dimension(spark, store, "languages").collect())
