@@ -11,8 +11,10 @@ Spark runs no refresh while nothing new was stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedstats.functions.timecols import lookback_start
 from feedstats.operators import metrics
 from feedstats.plans.store_reports import dashboard_rows
 from feedstats.streaming import snapshots, store_stream
@@ -22,9 +24,26 @@ REFRESH_SECONDS = 60
 
 
 def dashboard_from_store(spark: SparkSession, store_root: str, as_of=None) -> DataFrame:
-    """The four results over a fan-out store; ``as_of`` defaults to now."""
-    types = metrics.recent_counts_by(store_stream.read_dimension(spark, store_root, "tweet_types"), "type", as_of)
-    total = metrics.recent_total(store_stream.read_posts(spark, store_root), as_of)
+    """The four results over a fan-out store; ``as_of`` defaults to now.
+
+    A row with ``created`` in the last minute was written by a batch whose
+    newest ``created`` is in it too, so the last-minute charts read only the
+    batches the store's batch log marks as recent; the post table is read
+    from the first of them on, which holds every later rewrite as well.
+    """
+    log = store_stream.read_batch_log(spark, store_root)
+    if log is None:
+        types_rows = store_stream.read_dimension(spark, store_root, "tweet_types")
+        posts = store_stream.read_posts(spark, store_root)
+    else:
+        recent = log.filter(F.col("max_created") >= lookback_start(as_of, metrics.DEFAULT_LOOKBACK_SECONDS))
+        (first,) = recent.agg(F.min("batch_id")).first()
+        types_rows = store_stream.read_dimension(spark, store_root, "tweet_types", batches=recent)
+        posts = store_stream.read_posts(spark, store_root, from_batch=-1 if first is None else first)
+        if first is None:
+            posts = posts.limit(0)
+    types = metrics.recent_counts_by(types_rows, "type", as_of)
+    total = metrics.recent_total(posts, as_of)
     platforms = metrics.counts_by(store_stream.read_dimension(spark, store_root, "platform_types"), "platform")
     languages = metrics.counts_by(store_stream.read_dimension(spark, store_root, "languages"), "language")
     return dashboard_rows(types, total, platforms, languages)

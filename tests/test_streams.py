@@ -180,3 +180,22 @@ def test_compacted_store_reads_the_same(spark, scratch):
     assert sorted(posts.collect()) == sorted(store_stream.read_posts(spark, store).collect())
     langs = versioned.read_current(spark, target, "languages", s.stored_dimension_schema("languages"))
     assert sorted(langs.collect()) == sorted(store_stream.read_dimension(spark, store, "languages").collect())
+
+
+def test_refresh_reads_recent_batches_only(spark, scratch):
+    from feedstats.streaming import dashboard_stream
+
+    rows = list(enumerate(HAND_MESSAGES, start=1))
+    store = os.path.join(scratch, "store")
+    # Batch 0 holds the first minute, batch 1 the rest.
+    store_stream.write_store_batch(_messages(spark, rows[:1]), 0, store)
+    store_stream.write_store_batch(_messages(spark, rows[1:]), 1, store)
+    board = {(r.chart, r.label): r["count"] for r in dashboard_stream.dashboard_from_store(spark, store, "2024-01-01T00:02:00").collect()}
+    assert board[("tweet_count", None)] == 6
+    assert {k[1]: v for k, v in board.items() if k[0] == "types"} == {"Quote": 2, "Regular tweet": 4, "Reply": 2, "Retweet": 2}
+    assert board[("platform", "Phone")] == 4
+    early = {(r.chart, r.label): r["count"] for r in dashboard_stream.dashboard_from_store(spark, store, "2024-01-01T00:00:40").collect()}
+    assert early[("tweet_count", None)] == 0
+    assert {k[1]: v for k, v in early.items() if k[0] == "types"} == {"Regular tweet": 1}
+    later = {(r.chart, r.label): r["count"] for r in dashboard_stream.dashboard_from_store(spark, store, "2030-01-01T00:00:00").collect()}
+    assert later[("tweet_count", None)] == 0 and not [k for k in later if k[0] == "types"]
