@@ -199,3 +199,23 @@ def test_refresh_reads_recent_batches_only(spark, scratch):
     assert {k[1]: v for k, v in early.items() if k[0] == "types"} == {"Regular tweet": 1}
     later = {(r.chart, r.label): r["count"] for r in dashboard_stream.dashboard_from_store(spark, store, "2030-01-01T00:00:00").collect()}
     assert later[("tweet_count", None)] == 0 and not [k for k in later if k[0] == "types"]
+
+
+def test_live_dashboard_uses_live_counts(spark, scratch):
+    from feedstats.streaming import dashboard_stream
+
+    rows = list(enumerate(HAND_MESSAGES, start=1))
+    store = os.path.join(scratch, "store")
+    store_stream.write_store_batch(_messages(spark, rows[:4]), 0, store)
+    store_stream.write_store_batch(_messages(spark, rows[4:]), 1, store)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    queries = dashboard_stream.start_live_dashboard(spark, store, out, ck, trigger_seconds=None, as_of="2024-01-01T00:02:00")
+    run_to_end(queries[-1])
+    from feedstats.streaming.snapshots import read_latest
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("chart", T.StringType()), T.StructField("label", T.StringType()),
+                           T.StructField("count", T.LongType()), T.StructField("pct", T.DoubleType())])
+    board = {(r.chart, r.label): (r["count"], r.pct) for r in read_latest(spark, os.path.join(out, "board"), schema).collect()}
+    assert board[("platform", "Phone")] == (4, 80.0) and board[("language", "en")] == (4, 66.7)
+    assert board[("tweet_count", None)][0] == 6
