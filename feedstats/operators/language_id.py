@@ -10,6 +10,7 @@ so the model broadcast to score rows is bounded by
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
@@ -40,10 +41,17 @@ def text_features(text: Column | str) -> Column:
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: str = "lang"):
     """Train on rows with a known code; returns (indexer model, features, bayes model)."""
-    indexer = StringIndexer(inputCol=label_col, outputCol="_label", stringOrderType="alphabetAsc").fit(labelled)
+    indexer = StringIndexer(inputCol=label_col, outputCol="_label", stringOrderType="alphabetAsc").fit(
+        labelled.select(label_col)
+    )
     hashing = HashingTF(inputCol="_features_raw", outputCol="_features", numFeatures=NUM_FEATURES)
-    train = hashing.transform(indexer.transform(labelled.withColumn("_features_raw", text_features(text_col))))
-    bayes = NaiveBayes(featuresCol="_features", labelCol="_label", modelType="multinomial", smoothing=SMOOTHING).fit(train)
+    featurized = hashing.transform(indexer.transform(labelled.withColumn("_features_raw", text_features(text_col))))
+    # The training passes read hashed sparse vectors, not the texts again.
+    train = featurized.select("_label", "_features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bayes = NaiveBayes(featuresCol="_features", labelCol="_label", modelType="multinomial", smoothing=SMOOTHING).fit(train)
+    finally:
+        train.unpersist()
     return indexer, hashing, bayes
 
 
