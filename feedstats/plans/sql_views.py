@@ -20,15 +20,16 @@ LOOKBACK_FUNCTION = "refreshsub"
 # The four dashboard statements; {as_of} is a UTC timestamp literal.
 DASHBOARD_STATEMENTS = {
     "types": (
-        "SELECT max(created) AS `timestamp`, type, CAST(count(1) AS STRING) AS `count` FROM tweet_types "
-        "WHERE created >= refreshsub(TIMESTAMP '{as_of}') AND created <= TIMESTAMP '{as_of}' GROUP BY type"
+        "SELECT type, MAX(created) AS `timestamp`, CAST(COUNT(*) AS STRING) AS `count` "
+        "FROM tweet_types WHERE created BETWEEN refreshsub(TIMESTAMP '{as_of}') AND TIMESTAMP '{as_of}' "
+        "GROUP BY type"
     ),
     "tweet_count": (
-        "SELECT max(created) AS `timestamp`, CAST(count(1) AS STRING) AS `count` FROM posts "
-        "WHERE created >= refreshsub(TIMESTAMP '{as_of}') AND created <= TIMESTAMP '{as_of}'"
+        "SELECT MAX(created) AS `timestamp`, CAST(COUNT(*) AS STRING) AS `count` "
+        "FROM posts WHERE created BETWEEN refreshsub(TIMESTAMP '{as_of}') AND TIMESTAMP '{as_of}'"
     ),
-    "platform": "SELECT max(created) AS `timestamp`, platform, CAST(count(1) AS STRING) AS `count` FROM platform_types GROUP BY platform",
-    "language": "SELECT max(created) AS `timestamp`, language, CAST(count(1) AS STRING) AS `count` FROM languages GROUP BY language",
+    "platform": "SELECT platform, MAX(created) AS `timestamp`, CAST(COUNT(*) AS STRING) AS `count` FROM platform_types GROUP BY platform",
+    "language": "SELECT language, MAX(created) AS `timestamp`, CAST(COUNT(*) AS STRING) AS `count` FROM languages GROUP BY language",
 }
 
 
