@@ -218,3 +218,13 @@ def store_write_health(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"),
         F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
     )
+
+
+def platform_minute_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per minute and platform: stored platform rows, for a per-minute platform
+    chart beside the type chart. Minutes and platforms without rows are absent."""
+    prepare(spark)
+    stored = stored_dimension(spark, root, "platform_types")
+    return stored.groupBy(floor_to_interval("created", 60).alias("minute"), "platform").agg(
+        F.count(F.lit(1)).alias("count")
+    )

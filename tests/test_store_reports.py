@@ -20,6 +20,7 @@ REPORTS = [
     "type_series",
     "post_count_series",
     "refresh_dashboard",
+    "platform_minute_series",
 ]
 
 
