@@ -25,6 +25,19 @@ TOPIC_MESSAGE = T.StructType(
     ]
 )
 
+# Messages as stored in a topic folder: bytes, as a broker keeps them.
+TOPIC_FILE = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+    ]
+)
+
+
+def _as_bytes(messages: DataFrame) -> DataFrame:
+    return messages.select("seq", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+
 
 def kafka_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
     """Options of the Kafka sink: servers, topic and ``acks=all``."""
@@ -38,7 +51,7 @@ def append_batch(messages: DataFrame, folder: str, batch_id: int) -> None:
     keep one message per ``seq`` (see ``read_topic_folder``), so a replay
     never shows up twice. Nothing is ever overwritten or removed.
     """
-    out = messages.select("seq", "key", "value").withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    out = _as_bytes(messages).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
     out.write.mode("append").partitionBy("batch_id").parquet(folder)
 
 
@@ -53,7 +66,9 @@ def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     if not fs.exists(spark, folder):
         return spark.createDataFrame([], TOPIC_MESSAGE)
-    rows = spark.read.parquet(folder).select("seq", "key", "value")
+    rows = spark.read.parquet(folder).select(
+        "seq", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    )
     return rows.dropDuplicates(["seq"])
 
 
@@ -63,12 +78,13 @@ def publish_all(messages: DataFrame, root: str, name: str = "topic") -> str:
     The messages go to a new version folder and readers are then switched to
     it, so a rerun replaces the topic instead of appending a second copy.
     """
-    return versioned.publish(messages.select("seq", "key", "value"), root, name)
+    return versioned.publish(_as_bytes(messages), root, name)
 
 
 def read_published(spark: SparkSession, root: str, name: str = "topic") -> DataFrame:
     """The messages of the topic version readers currently see."""
-    return versioned.read_current(spark, root, name, TOPIC_MESSAGE)
+    rows = versioned.read_current(spark, root, name, TOPIC_FILE)
+    return rows.select("seq", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
@@ -99,14 +115,18 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, starting
 def read_topic(spark: SparkSession, source: str, topic_name: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
     """Subscribe to the topic as a stream of ``feed_messages`` rows.
 
-    ``source`` is Kafka bootstrap servers when ``topic_name`` is given, else
-    the folder holding the topic's ``feed_messages`` table.
+    ``source`` is Kafka bootstrap servers when ``topic_name`` is given;
+    otherwise a folder holding a ``feed_messages`` table, or a topic folder
+    written by the ingest stream (``seq``, ``key``, ``value``).
     """
     if topic_name:
         return read_kafka(spark, source, topic_name, starting_offsets)
-    from feedstats.sources.tables import stream_table
+    from feedstats.sources import fs
+    from feedstats.sources.tables import stream_table, table_path
 
-    return stream_table(spark, source, "feed_messages")
+    if fs.exists(spark, table_path(source, "feed_messages")):
+        return stream_table(spark, source, "feed_messages")
+    return spark.readStream.schema(TOPIC_FILE).parquet(source)
 
 
 def write_topic(messages: DataFrame, folder: str, checkpoint: str, trigger_seconds: int | None = 10,
@@ -119,5 +139,5 @@ def write_topic(messages: DataFrame, folder: str, checkpoint: str, trigger_secon
             **kafka_options(bootstrap_servers, topic_name or "")
         )
     else:
-        writer = messages.select("seq", "key", "value").writeStream.format("parquet").option("path", folder)
+        writer = _as_bytes(messages).writeStream.format("parquet").option("path", folder)
     return with_trigger(writer.option("checkpointLocation", checkpoint), trigger_seconds).start()

@@ -219,3 +219,29 @@ def test_live_dashboard_uses_live_counts(spark, scratch):
     board = {(r.chart, r.label): (r["count"], r.pct) for r in read_latest(spark, os.path.join(out, "board"), schema).collect()}
     assert board[("platform", "Phone")] == (4, 80.0) and board[("language", "en")] == (4, 66.7)
     assert board[("tweet_count", None)][0] == 6
+
+
+def test_ingest_feeds_the_fanout(spark, scratch):
+    from feedstats.sources import topic
+    from feedstats.sources.tables import stream_table
+    from feedstats.streaming import ingest_stream
+
+    # Statuses and terms made up for the test.
+    t0 = dt.datetime(2024, 1, 1, 0, 0, 1)
+    statuses = [
+        (1, 10, t0, (1, "Ann", "a"), False, None, None, None, '<a href="u">Web</a>', "new Nimbus phone", "en", t0),
+        (2, 11, t0, None, True, 5, None, ("DE", "x"), "web", "nothing here", "de", t0),
+        (3, 10, t0, (1, "Ann", "a"), False, None, None, None, '<a href="u">Web</a>', "nimbus phone again", "en", t0 + dt.timedelta(seconds=2)),
+    ]
+    spark.createDataFrame(statuses, schemas.STATUS).coalesce(1).write.parquet(os.path.join(scratch, "src", "raw_statuses"))
+    terms = spark.createDataFrame([(1, "nimbus phone", True, t0)], schemas.TRACKED_TERMS)
+    topic_folder = os.path.join(scratch, "topic")
+    run_to_end(ingest_stream.start_ingest(
+        stream_table(spark, os.path.join(scratch, "src"), "raw_statuses"), terms, topic_folder, os.path.join(scratch, "ck1"), trigger_seconds=None
+    ))
+    published = topic.read_topic_folder(spark, topic_folder)
+    assert sorted(r.seq for r in published.collect()) == [1, 3]
+    store = os.path.join(scratch, "store")
+    run_to_end(store_stream.run_fanout(topic.read_topic(spark, topic_folder), store, os.path.join(scratch, "ck2"), trigger_seconds=None))
+    posts = store_stream.read_posts(spark, store).collect()
+    assert [(p.tweet_id, p.created) for p in posts] == [(10, t0 + dt.timedelta(seconds=2))]
