@@ -7,7 +7,7 @@ dimension table count distinct milliseconds per value, not posts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstats import schemas
@@ -49,18 +49,14 @@ def shares(counts: DataFrame, dimension: str) -> DataFrame:
     """The counts with each value's percentage of the total, to one decimal.
 
     Rounded half away from zero on exact integers:
-    ``pct = ((2000 * count + total) div (2 * total)) / 10``. The total is a
-    one-row aggregate joined on a constant key, so the counts stay
-    distributed and only that single row is broadcast.
+    ``pct = ((2000 * count + total) div (2 * total)) / 10``. ``counts`` holds
+    one row per dimension value (platforms, languages), so the total is a
+    window over that small table rather than a join.
     """
-    total = counts.agg(F.sum("count").alias("_total")).withColumn("_k", F.lit(1))
-    keyed = counts.withColumn("_k", F.lit(1))
-    joined = keyed.join(F.broadcast(total), "_k")
+    total = F.sum("count").over(Window.partitionBy())
+    with_total = counts.withColumn("_total", total)
     tenths = F.expr("(`count` * 2000 + _total) div (_total * 2)")
-    return joined.select(
-        *counts.columns,
-        (tenths.cast("double") / F.lit(10.0)).alias("pct"),
-    )
+    return with_total.select(*counts.columns, (tenths.cast("double") / F.lit(10.0)).alias("pct"))
 
 
 def type_series(types: DataFrame) -> DataFrame:

@@ -27,6 +27,6 @@ def test_last_minute_counts_have_no_python(spark, sf01):
         assert "Python" not in plan
 
 
-def test_shares_broadcast_only_the_total(spark, sf01):
+def test_shares_need_no_join(spark, sf01):
     plan = _plan(store_reports.language_share(spark, sf01))
-    assert plan.count("BroadcastExchange") == 1
+    assert "Join" not in plan and plan.count("FileScan") == 1
