@@ -1,8 +1,9 @@
 """Reports and rebuilds over the topic log (``feed_messages``).
 
 Every message value is parsed once per job; each report selects from the
-parsed columns. Jobs that feed several outputs from one parse write the
-parsed facts once to the session's checkpoint folder and read them back.
+parsed columns. A rebuild that writes several tables keeps the parsed facts
+for its writes; a result returned lazily with several branches over one
+parse writes the narrowed facts once to the session's checkpoint folder.
 """
 
 from __future__ import annotations
