@@ -47,7 +47,7 @@ def dashboard_from_store(
         types_rows = store_stream.read_dimension(spark, store_root, "tweet_types", batches=recent)
         posts = store_stream.read_posts(spark, store_root, from_batch=-1 if first is None else first)
         if first is None:
-            posts = posts.limit(0)
+            posts = posts.filter(F.lit(False))
     types = metrics.recent_counts_by(types_rows, "type", as_of)
     total = metrics.recent_total(posts, as_of)
     if platform_counts:
