@@ -56,7 +56,7 @@ def extract_platforms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
-    return fanout.message_facts(decoded_messages(spark, root), keep=keep)
+    return fanout.message_facts(decode(read_table(spark, root, "feed_messages"), keep=keep), keep=keep)
 
 
 def build_tweet_types(spark: SparkSession, root: str) -> DataFrame:
@@ -77,10 +77,24 @@ def build_languages(spark: SparkSession, root: str) -> DataFrame:
     return fanout.build_dimension(_facts(spark, root), "languages")
 
 
-def reject_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Per store table, the messages it cannot store (NULL or empty key)."""
+def reject_messages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Per store table, the messages it cannot store (NULL or empty key).
+
+    The rejects, with each message's raw value, are written as a rejects
+    output under ``target`` (a new run folder by default); the returned rows
+    are ``seq`` and ``table_name`` read back from it.
+    """
     prepare(spark)
-    return fanout.reject_rows(_facts(spark, root))
+    target = target or run_folder(spark, "reject_messages")
+    facts = _facts(spark, root, keep=["value"]).filter(F.size("rejected_by") > 0)
+    rejects = facts.select(
+        "seq",
+        F.explode("rejected_by").alias("table_name"),
+        F.col("value").cast("string").alias("value"),
+        F.lit(0).cast("long").alias("batch_id"),
+    )
+    versioned.publish(rejects, target, "rejects")
+    return versioned.read_current(spark, target, "rejects", schemas.REJECT).select("seq", "table_name")
 
 
 def type_counts_uncollapsed(spark: SparkSession, root: str) -> DataFrame:
