@@ -87,20 +87,28 @@ def read_published(spark: SparkSession, root: str, name: str = "topic") -> DataF
     return rows.select("seq", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
-def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+def read_kafka(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
     """Subscribe to a Kafka topic from the earliest offset, tolerating lost offsets.
 
     Gives the ``feed_messages`` shape: ``seq`` is the offset, which orders the
     deliveries of one partition.
     """
-    raw = (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "false")
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(int(max_offsets_per_trigger)))
+    raw = reader.load()
     return raw.select(
         F.col("offset").alias("seq"),
         "topic",
@@ -112,21 +120,31 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, starting
     )
 
 
-def read_topic(spark: SparkSession, source: str, topic_name: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
+def read_topic(
+    spark: SparkSession,
+    source: str,
+    topic_name: str | None = None,
+    starting_offsets: str = "earliest",
+    max_per_trigger: int | None = None,
+) -> DataFrame:
     """Subscribe to the topic as a stream of ``feed_messages`` rows.
 
     ``source`` is Kafka bootstrap servers when ``topic_name`` is given;
     otherwise a folder holding a ``feed_messages`` table, or a topic folder
     written by the ingest stream (``seq``, ``key``, ``value``).
+    ``max_per_trigger`` bounds a micro-batch: offsets for Kafka, files otherwise.
     """
     if topic_name:
-        return read_kafka(spark, source, topic_name, starting_offsets)
+        return read_kafka(spark, source, topic_name, starting_offsets, max_per_trigger)
     from feedstats.sources import fs
     from feedstats.sources.tables import stream_table, table_path
 
     if fs.exists(spark, table_path(source, "feed_messages")):
-        return stream_table(spark, source, "feed_messages")
-    return spark.readStream.schema(TOPIC_FILE).parquet(source)
+        return stream_table(spark, source, "feed_messages", max_files_per_trigger=max_per_trigger)
+    reader = spark.readStream.schema(TOPIC_FILE)
+    if max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_per_trigger)))
+    return reader.parquet(source)
 
 
 def write_topic(messages: DataFrame, folder: str, checkpoint: str, trigger_seconds: int | None = 10,
