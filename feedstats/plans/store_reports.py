@@ -228,3 +228,13 @@ def platform_minute_series(spark: SparkSession, root: str) -> DataFrame:
     return stored.groupBy(floor_to_interval("created", 60).alias("minute"), "platform").agg(
         F.count(F.lit(1)).alias("count")
     )
+
+
+def language_minute_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per minute and language code: stored language rows, to see which
+    languages drive a spike. Minutes and languages without rows are absent."""
+    prepare(spark)
+    stored = stored_dimension(spark, root, "languages")
+    return stored.groupBy(floor_to_interval("created", 60).alias("minute"), "language").agg(
+        F.count(F.lit(1)).alias("count")
+    )

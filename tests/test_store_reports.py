@@ -21,6 +21,7 @@ REPORTS = [
     "post_count_series",
     "refresh_dashboard",
     "platform_minute_series",
+    "language_minute_series",
 ]
 
 

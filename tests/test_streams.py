@@ -29,8 +29,9 @@ def _messages(spark, rows):
     return spark.createDataFrame(data, schemas.MESSAGE)
 
 
-def _write_files(spark, df, folder, name, pieces):
-    for i, part in enumerate(pieces):
+def _write_files(folder, name, pieces):
+    """Write each DataFrame of ``pieces`` as one more file of table ``name``."""
+    for part in pieces:
         part.coalesce(1).write.mode("append").parquet(os.path.join(folder, name))
     return folder
 
@@ -45,7 +46,7 @@ def _split(spark, rows, sizes):
 
 def test_hand_worked_topic(spark, scratch):
     rows = list(enumerate(HAND_MESSAGES, start=1))
-    src = _write_files(spark, None, os.path.join(scratch, "src"), "feed_messages", _split(spark, rows, [3, 3, 2]))
+    src = _write_files(os.path.join(scratch, "src"), "feed_messages", _split(spark, rows, [3, 3, 2]))
     from feedstats.sources.tables import stream_table
 
     store_root, ck = os.path.join(scratch, "store"), os.path.join(scratch, "ck")
