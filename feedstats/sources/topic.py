@@ -139,7 +139,8 @@ def read_topic(
     from feedstats.sources import fs
     from feedstats.sources.tables import stream_table, table_path
 
-    if fs.exists(spark, table_path(source, "feed_messages")):
+    as_table = table_path(source, "feed_messages")
+    if fs.exists(spark, as_table) or fs.exists(spark, as_table[: -len(".parquet")]):
         return stream_table(spark, source, "feed_messages", max_files_per_trigger=max_per_trigger)
     reader = spark.readStream.schema(TOPIC_FILE)
     if max_per_trigger:

@@ -246,3 +246,14 @@ def test_ingest_feeds_the_fanout(spark, scratch):
     run_to_end(store_stream.run_fanout(topic.read_topic(spark, topic_folder), store, os.path.join(scratch, "ck2"), trigger_seconds=None))
     posts = store_stream.read_posts(spark, store).collect()
     assert [(p.tweet_id, p.created) for p in posts] == [(10, t0 + dt.timedelta(seconds=2))]
+
+
+def test_topic_reader_bounds_micro_batches(spark, scratch):
+    from feedstats.sources import topic
+
+    rows = list(enumerate(HAND_MESSAGES, start=1))
+    src = _write_files(os.path.join(scratch, "src"), "feed_messages", _split(spark, rows, [3, 3, 2]))
+    store, ck = os.path.join(scratch, "store"), os.path.join(scratch, "ck")
+    q = run_to_end(store_stream.run_fanout(topic.read_topic(spark, src, max_per_trigger=1), store, ck, trigger_seconds=None))
+    assert [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] == [3, 3, 2]
+    assert store_stream.read_posts(spark, store).count() == 6
