@@ -12,22 +12,21 @@ How pairs are found without comparing everyone in a long list:
 2. Each document of a list is compared with the list's hub only, and confirmed
    links are joined to components. A group of near copies is one component
    after this, however large it is.
-3. Lists that still hold several components are opened again. In a short list
-   every pair across components is compared. Two similar documents can only
-   miss each other there if nearly all they share is text of long lists; those
-   documents are compared with new hubs, the documents richest in such common
-   text first, for as long as that finds links.
+3. Lists that still hold several components are opened again: every document
+   in one is compared with up to ``HUBS`` documents of the list, those first
+   that have the fewest values of their own, as the source of many edited copies
+   has. A list of up to ``HUBS`` documents is thus compared in full.
 """
 
 from __future__ import annotations
 
 import hashlib
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from feedstats.llm.components import connected_components
 from feedstats.llm.storage import RunTables, read_corpus_table
@@ -35,8 +34,15 @@ from feedstats.llm.words import blocks, mix, split_words, window_starts, windows
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-SKETCH_SIZE = 32
-SHORT_LIST = 12
+SKETCH_SIZE = 128
+# So many of a sketch's values are put in inverted lists. Two similar documents share three
+# quarters of them on average, and less than a fifth with odds below one in a million.
+LISTED = 16
+LEAST_SHARED = 0.2
+# Lists up to this length hold few documents.
+FEW = 12
+HUBS = 128
+SLICE = 512
 
 
 def shingle_sets(texts: list[bytes | None], size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -104,7 +110,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     tables = RunTables(spark, "near-duplicates")
     sketches = tables.keep(sketch_documents(docs, k), "sketches")
     nodes = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch")).where("node is not null")
-    lists = _inverted_lists(nodes, tables, k)
+    lists = _inverted_lists(nodes, tables)
     links = _find_links(lists, nodes, docs, tables, similarity, k)
     same = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
     # A repeated doc_id joins the groups of its texts.
@@ -119,57 +125,80 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     )
 
 
-def _inverted_lists(nodes: DataFrame, tables: RunTables, k: int) -> DataFrame:
-    """Retained values that several nodes hold: ``value, node, length, rare``.
+def _inverted_lists(nodes: DataFrame, tables: RunTables) -> DataFrame:
+    """Retained values that several nodes hold: ``value, node, length, own``.
 
-    ``length`` is the length of the value's list; ``rare`` counts the node's
-    values that lie in no long list. Nodes of which too few values are shared
-    for any link are left out: of two similar sets, three quarters of the retained
-    values are common to both sketches on average, and less than three tenths
-    with odds below one in a million.
+    ``length`` is the length of the value's list; ``own`` orders the
+    nodes of a list by how many values they have that no or few others hold, smaller sets first. Nodes of which too few values are shared
+    for any link are left out, see ``LEAST_SHARED``.
     """
-    entries = nodes.select("node", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    listed = F.slice("sketch", 1, LISTED)
+    entries = nodes.select("node", F.size(listed).alias("size"), F.explode(listed).alias("value"))
     lengths = entries.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
     shared = tables.keep(entries.join(lengths, "value"), "shared")
     per_node = (
-        shared.groupBy("node")
-        .agg(F.first("size").alias("size"), F.count("*").alias("n"), F.count_if(F.col("length") > SHORT_LIST).alias("long"))
-        .where("n >= size * 0.3")
-        .select("node", (F.col("size") - F.col("long")).alias("rare"), (F.col("long") >= F.col("size") * 0.2).alias("common"))
+        shared.groupBy("node").agg(F.first("size").alias("size"), F.count("*").alias("n"), F.count_if(F.col("length") > FEW).alias("common"))
+        .where(F.col("n") >= F.col("size") * LEAST_SHARED).select("node", F.struct((F.col("size") - F.col("common")).alias("values"), "size").alias("own"))
     )
-    return tables.keep(shared.join(per_node, "node").select("value", "node", "length", "rare", "common"), "lists")
+    return tables.keep(shared.join(per_node, "node").select("value", "node", "length", "own"), "lists")
 
 
 def _find_links(lists: DataFrame, nodes: DataFrame, docs: DataFrame, tables: RunTables, similarity: float, k: int) -> DataFrame:
     members = lists.select("node").distinct()
     sets = tables.keep(_full_sets(docs.join(members, docs["doc_id"] == members["node"], "left_semi")), "sets")
     sketches = tables.keep(nodes.join(members, "node", "left_semi").select("node", "sketch"), "member-sketches")
-
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        return tables.keep(_confirm(pairs.distinct(), sketches, sets, tables, similarity, k, name), f"links-{name}")
-
-    hubs = lists.groupBy("value").agg(F.min_by("node", F.struct(F.xxhash64("node"), "node")).alias("hub"))
-    links = confirmed(lists.join(hubs, "value").where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")), "0")
-    for turn in itertools.count(1):
-        roots = connected_components(links, tables, f"roots-{turn}")
-        placed = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        if turn > 1:
-            placed = placed.where((F.col("length") > SHORT_LIST) & F.col("common"))
-        # New hubs each turn: the documents with the most common text, in another order among equals.
-        rank = F.struct("rare", F.xxhash64("node", F.lit(turn)), "node")
-        state = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min_by(F.struct("node", "root"), rank).alias("hub")).where("low != high")
-        still = tables.keep(placed.join(state.select("value", "hub"), "value"), f"open-{turn}")
-        pairs = still.where((F.col("length") > SHORT_LIST) & F.col("common") & (F.col("root") != F.col("hub.root"))).select(
-            F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
-        )
-        if turn == 1:
-            short = still.where(F.col("length") <= SHORT_LIST)
-            one, two = short.select("value", F.col("node").alias("a"), F.col("root").alias("ra")), short.select("value", F.col("node").alias("b"), F.col("root").alias("rb"))
-            pairs = pairs.union(one.join(two, "value").where("a < b and ra != rb").select("a", "b"))
-        new = confirmed(pairs, str(turn))
-        if new.isEmpty():
-            return links
-        links = links.union(new)
+    rank = F.struct("own", F.xxhash64("node"), "node")
+
+    hubs = lists.groupBy("value").agg(F.min_by("node", rank).alias("hub"))
+    pairs = lists.join(hubs, "value").where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    links = tables.keep(_confirm(pairs.distinct(), sketches, sets, tables, similarity, k, "hubs"), "links-hubs")
+
+    roots = connected_components(links, tables, "groups")
+    placed = tables.keep(lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
+    mixed = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("value")
+    still = tables.keep(placed.join(mixed, "value").join(sketches, "node"), "mixed")
+    entry = F.collect_list(F.struct("node", "root", "sketch"))
+    central = still.withColumn("rank", F.row_number().over(Window.partitionBy("value").orderBy("own", F.xxhash64("node"), "node"))).where(F.col("rank") <= HUBS)
+    slices = still.groupBy("value", F.pmod(F.xxhash64("node"), F.ceil(F.col("length") / SLICE)).alias("slice")).agg(entry.alias("members"))
+    blocks_of_pairs = slices.join(central.groupBy("value").agg(entry.alias("hubs")), "value").select("members", "hubs")
+    overlapping = _overlapping(_least_estimate(similarity, k))
+    pairs = tables.keep(blocks_of_pairs.mapInArrow(overlapping, "a long, b long").distinct(), "pairs-mixed")
+    return links.union(tables.keep(_confirm(pairs, sketches, sets, tables, similarity, k, "mixed"), "links-mixed"))
+
+
+def _least_estimate(similarity: float, k: int) -> float:
+    """The estimate from ``k`` values that similar documents reach but for odds below one in a million."""
+    return similarity - 5 * (similarity * (1 - similarity) / k) ** 0.5
+
+
+def _overlapping(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of a member and a hub from two components whose sketches share at least that part of their values."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty((0, 2), dtype=np.int64)]
+            for i in range(batch.num_rows):
+                (nodes, roots, sizes, values), (hub_nodes, hub_roots, hub_sizes, hub_values) = (_unpack(batch.column(c)[i].values) for c in (0, 1))
+                known, place = np.unique(hub_values, return_inverse=True)
+                hubs = np.zeros((len(hub_nodes), len(known)), dtype=np.float32)
+                hubs[np.repeat(np.arange(len(hub_nodes)), hub_sizes), place] = 1
+                at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+                hit = known[at] == values
+                members = np.zeros((len(nodes), len(known)), dtype=np.float32)
+                members[np.repeat(np.arange(len(nodes)), sizes)[hit], at[hit]] = 1
+                enough = members @ hubs.T >= least * np.minimum(sizes[:, None], hub_sizes)
+                member, hub = np.nonzero(enough & (roots[:, None] != hub_roots))
+                found.append(np.sort(np.stack([nodes[member], hub_nodes[hub]], axis=1), axis=1))
+            pairs = np.unique(np.concatenate(found), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return compare
+
+
+def _unpack(entries: pa.StructArray) -> tuple[np.ndarray, ...]:
+    """Nodes, roots, sketch sizes and all sketch values of a list's entries."""
+    node, root, sketch = entries.flatten()
+    return node.to_numpy(), root.to_numpy(), sketch.value_lengths().to_numpy(), sketch.flatten().to_numpy()
 
 
 def _confirm(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, tables: RunTables, similarity: float, k: int, name: str) -> DataFrame:
@@ -180,7 +209,7 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, tables: Run
     estimates the similarity; a pair goes on unless the estimate is five
     standard deviations too low.
     """
-    least = similarity - 5 * (similarity * (1 - similarity) / k) ** 0.5
+    least = _least_estimate(similarity, k)
     side = lambda frame, node, column: frame.select(F.col("node").alias(node), F.col(column).alias(f"{column}_{node}"))
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, k)
     likely = (
