@@ -196,28 +196,34 @@ def log_likelihood(symbols: np.ndarray, first: np.ndarray, model: Model) -> np.n
 
 
 def expected_counts(symbols: np.ndarray, first: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions over all sequences (the forward-backward pass)."""
+    """Expected starts, moves and emissions over all sequences (the forward-backward pass).
+
+    All sequences take a step together, and what belongs to a step lies together.
+    """
     order, longer = _by_length(first)
-    begin, states, ahead = first[:-1][order], [], []
+    begin, at = first[:-1][order], np.concatenate([[0], np.cumsum(longer)])
+    symbols = symbols[np.concatenate([begin[:n] + step for step, n in enumerate(longer)])] if len(longer) else symbols
+    seen = model.emit[symbols]
+    states, moves, emitted = np.empty_like(seen), np.zeros(model.move.shape), np.zeros(model.emit.shape)
     for step, n in enumerate(longer):
-        seen = model.emit[symbols[begin[:n] + step]]
-        state = (model.start if step == 0 else states[-1][:n] @ model.move) * seen
-        scale = state.sum(axis=1, keepdims=True)
-        states.append(state / scale)
-        ahead.append(seen / scale)
-    moves, emitted = np.zeros_like(model.move), np.zeros_like(model.emit)
-    after, share = None, np.zeros((len(symbols), len(model.start)))
+        own = slice(at[step], at[step + 1])
+        states[own] = model.start if step == 0 else states[at[step - 1]:at[step - 1] + n] @ model.move
+        states[own] *= seen[own]
+        scale = 1 / states[own].sum(axis=1, keepdims=True)
+        states[own] *= scale
+        seen[own] *= scale
+    after = seen[:0]
     for step in range(len(longer) - 1, -1, -1):
-        n = longer[step]
-        back = np.ones((n, len(model.start)))
-        if after is not None:
-            back[:len(after)] = after @ model.move.T
-            moves += states[step][:len(after)].T @ after
-        share[begin[:n] + step] = states[step] * back
-        after = ahead[step] * back
+        own = slice(at[step], at[step + 1])
+        moves += states[at[step]:at[step] + len(after)].T @ after
+        after_own = seen[own]
+        back = after @ model.move.T
+        states[at[step]:at[step] + len(after)] *= back
+        after_own[:len(after)] *= back
+        after = after_own
     for k in range(len(model.start)):
-        emitted[:, k] = np.bincount(symbols, share[:, k], len(model.emit))
-    return share[first[:-1]].sum(axis=0), moves * model.move, emitted
+        emitted[:, k] = np.bincount(symbols, states[:, k], len(model.emit))
+    return states[:len(order)].sum(axis=0, dtype=np.float64), moves * model.move, emitted
 
 
 def _stretches(symbols: np.ndarray, first: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -238,7 +244,7 @@ def train(stored: DataFrame, lexicon: Lexicon, states: int = STATES, turns: int
     model.emit /= model.emit.sum(axis=0)
     shapes = [(states,), (states, states), (size, states)]
     for _ in range(turns):
-        now = model
+        now = Model(*(p.astype(np.float32) for p in (model.start, model.move, model.emit)))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = [np.zeros(s) for s in shapes]
