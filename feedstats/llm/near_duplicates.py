@@ -151,7 +151,8 @@ def _find_links(lists: DataFrame, nodes: DataFrame, docs: DataFrame, tables: Run
 
     hubs = lists.groupBy("value").agg(F.min_by("node", rank).alias("hub"))
     pairs = lists.join(hubs, "value").where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-    links = tables.keep(_confirm(pairs.distinct(), sketches, sets, tables, similarity, k, "hubs"), "links-hubs")
+    likely = tables.keep(_likely(pairs.distinct(), sketches, similarity, k), "pairs-hubs")
+    links = tables.keep(_confirm(likely, sets, similarity), "links-hubs")
 
     roots = connected_components(links, tables, "groups")
     placed = tables.keep(lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
@@ -161,9 +162,9 @@ def _find_links(lists: DataFrame, nodes: DataFrame, docs: DataFrame, tables: Run
     central = still.withColumn("rank", F.row_number().over(Window.partitionBy("value").orderBy("own", F.xxhash64("node"), "node"))).where(F.col("rank") <= HUBS)
     slices = still.groupBy("value", F.pmod(F.xxhash64("node"), F.ceil(F.col("length") / SLICE)).alias("slice")).agg(entry.alias("members"))
     blocks_of_pairs = slices.join(central.groupBy("value").agg(entry.alias("hubs")), "value").select("members", "hubs")
-    overlapping = _overlapping(_least_estimate(similarity, k))
+    overlapping = _overlapping(_least_estimate(similarity, k), k)
     pairs = tables.keep(blocks_of_pairs.mapInArrow(overlapping, "a long, b long").distinct(), "pairs-mixed")
-    return links.union(tables.keep(_confirm(pairs, sketches, sets, tables, similarity, k, "mixed"), "links-mixed"))
+    return links.union(tables.keep(_confirm(pairs, sets, similarity), "links-mixed"))
 
 
 def _least_estimate(similarity: float, k: int) -> float:
@@ -171,8 +172,19 @@ def _least_estimate(similarity: float, k: int) -> float:
     return similarity - 5 * (similarity * (1 - similarity) / k) ** 0.5
 
 
-def _overlapping(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of a member and a hub from two components whose sketches share at least that part of their values."""
+def _overlapping(least: float, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of a member and a hub from two components whose estimated similarity is at least ``least``.
+
+    Up to the smaller of their greatest values, both sketches are complete, so
+    what they hold there is a random draw from the union of the sets.
+    """
+    padding = np.iinfo(np.int64).max
+
+    def padded(sizes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sketches as rows, and the value up to which each is complete."""
+        rows = np.full((len(sizes), k), padding)
+        rows[np.arange(k) < sizes[:, None]] = values
+        return rows, rows[:, -1]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,9 +198,14 @@ def _overlapping(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 hit = known[at] == values
                 members = np.zeros((len(nodes), len(known)), dtype=np.float32)
                 members[np.repeat(np.arange(len(nodes)), sizes)[hit], at[hit]] = 1
-                enough = members @ hubs.T >= least * np.minimum(sizes[:, None], hub_sizes)
-                member, hub = np.nonzero(enough & (roots[:, None] != hub_roots))
-                found.append(np.sort(np.stack([nodes[member], hub_nodes[hub]], axis=1), axis=1))
+                both = members @ hubs.T
+                member, hub = np.nonzero((both >= least * np.minimum(sizes[:, None], hub_sizes)) & (roots[:, None] != hub_roots))
+                (sketches, ends), (hub_sketches, hub_ends) = padded(sizes, values), padded(hub_sizes, hub_values)
+                end = np.minimum(ends[member], hub_ends[hub])[:, None]
+                held = lambda rows: ((rows <= end) & (rows < padding)).sum(axis=1)
+                both = both[member, hub]
+                likely = both >= least * (held(sketches[member]) + held(hub_sketches[hub]) - both)
+                found.append(np.sort(np.stack([nodes[member[likely]], hub_nodes[hub[likely]]], axis=1), axis=1))
             pairs = np.unique(np.concatenate(found), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
@@ -201,30 +218,29 @@ def _unpack(entries: pa.StructArray) -> tuple[np.ndarray, ...]:
     return node.to_numpy(), root.to_numpy(), sketch.value_lengths().to_numpy(), sketch.flatten().to_numpy()
 
 
-def _confirm(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, tables: RunTables, similarity: float, k: int, name: str) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose full sets are similar enough.
+def _side(frame: DataFrame, node: str, column: str) -> DataFrame:
+    return frame.select(F.col("node").alias(node), F.col(column).alias(f"{column}_{node}"))
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float, k: int) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) that may be similar enough.
 
     The ``k`` smallest values of both sketches together are a random draw from
     the union of the sets, so the share of them that both sketches hold
-    estimates the similarity; a pair goes on unless the estimate is five
-    standard deviations too low.
+    estimates the similarity.
     """
-    least = _least_estimate(similarity, k)
-    side = lambda frame, node, column: frame.select(F.col("node").alias(node), F.col(column).alias(f"{column}_{node}"))
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, k)
-    likely = (
-        pairs.join(side(sketches, "a", "sketch"), "a").join(side(sketches, "b", "sketch"), "b")
-        .where(F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union)) >= F.lit(least) * F.size(union))
-        .select("a", "b")
-    )
-    likely = tables.keep(likely, f"likely-{name}")
-    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (
-        likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
-        .withColumn("both", both)
-        .where(100 * F.col("both") >= round(100 * similarity) * (F.size("shingles_a") + F.size("shingles_b") - F.col("both")))
-        .select("a", "b")
-    )
+    both = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
+    joined = pairs.join(_side(sketches, "a", "sketch"), "a").join(_side(sketches, "b", "sketch"), "b")
+    return joined.where(both >= F.lit(_least_estimate(similarity, k)) * F.size(union)).select("a", "b")
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose full sets are similar enough."""
+    joined = pairs.join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
+    joined = joined.withColumn("both", F.size(F.array_intersect("shingles_a", "shingles_b")))
+    union = F.size("shingles_a") + F.size("shingles_b") - F.col("both")
+    return joined.where(100 * F.col("both") >= round(100 * similarity) * union).select("a", "b")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
