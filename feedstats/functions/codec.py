@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedstats import schemas
 
@@ -18,6 +19,10 @@ from feedstats import schemas
 # instant that was encoded.
 WIRE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# A date and a time of day, with optional seconds, fraction and offset.
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+
+DECODE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ENCODE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": WIRE_TIMESTAMP_FORMAT}
 
 
@@ -27,29 +32,26 @@ def decode_value(value: Column | str) -> Column:
     return c.cast("string")
 
 
-def parse_wire(value: Column | str) -> Column:
-    """Parse a message value into the wire struct (never NULL as a whole)."""
-    return F.from_json(decode_value(value), schemas.WIRE)
+def decode_fields(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` and the wire fields of each message's ``value``.
+
+    The value is parsed as the only element of an array, so text after the
+    object makes it invalid. The record is expanded by a generator: a filter on
+    a field then stays above the parse in the plan and does not repeat it.
+    """
+    texts = T.StructType([T.StructField(f.name, T.StringType() if f.name == "created" else f.dataType) for f in schemas.WIRE])
+    parsed = F.from_json(F.concat(F.lit("["), decode_value("value"), F.lit("]")), T.ArrayType(texts), DECODE_OPTIONS)
 
+    def record(values: Column) -> Column:
+        only = F.get(values, F.lit(0))
+        fields = {f.name: only[f.name] for f in schemas.WIRE}
+        fields["created"] = F.when(fields["created"].rlike(ISO_DATE_TIME), fields["created"].try_cast("timestamp"))
+        return F.when(F.size(values) == 1, F.struct(*(c.alias(name) for name, c in fields.items())))
 
-def wire_record(df: DataFrame) -> DataFrame:
-    """Append the wire struct's fields as columns, replacing ``value``."""
-    return df.withColumn("_wire", parse_wire("value")).select(
-        *[c for c in df.columns if c != "value"], "_wire.*"
-    )
+    return messages.select(*keep, F.inline(F.transform(F.array(parsed), record)))
 
 
 def encode_record(df: DataFrame) -> Column:
     """JSON text of the flat record columns of ``df`` (NULLs kept as null)."""
     fields = [F.col(rec).alias(wire) for wire, rec in schemas.WIRE_TO_RECORD.items()]
     return F.to_json(F.struct(*fields), ENCODE_OPTIONS)
-
-
-def encode_json(records: DataFrame) -> DataFrame:
-    """Messages for flat records: ``key`` (tweet id in decimal) and ``value`` (JSON)."""
-    return records.select(F.col("tweet_id").cast("string").alias("key"), encode_record(records).alias("value"))
-
-
-def decode_json(messages: DataFrame) -> DataFrame:
-    """Messages with their value parsed into the wire fields (camelCase names)."""
-    return wire_record(messages)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from feedstats import schemas
-from feedstats.functions.codec import parse_wire
+from feedstats.functions.codec import decode_fields
 
 
 def expand_record(df: DataFrame, struct_col: str) -> DataFrame:
@@ -27,5 +27,4 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     the result rather than parse again.
     """
     keep = ["seq"] + [c for c in (keep or []) if c != "seq"]
-    parsed = messages.select(*keep, parse_wire("value").alias("_record"))
-    return rename_columns(expand_record(parsed, "_record"))
+    return rename_columns(decode_fields(messages, keep))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats import schemas
-from feedstats.functions.codec import parse_wire
+from feedstats.functions.codec import decode_fields
 from feedstats.functions.timecols import floor_to_interval, to_store_precision
 from feedstats.operators import classify, feed_health, keywords, language_id, metrics
 from feedstats.operators.decode import rename_columns
@@ -61,7 +61,7 @@ def tracked_records(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_published(messages: DataFrame) -> DataFrame:
     """Published messages with their value decoded into the flat record names."""
-    parsed = messages.select("seq", "key", "value", parse_wire("value").alias("_r")).select("seq", "key", "value", "_r.*")
+    parsed = decode_fields(messages, ["seq", "key", "value"])
     return rename_columns(parsed, schemas.WIRE_TO_RECORD).select("seq", "key", "value", *schemas.RECORD_COLUMNS)
 
 
