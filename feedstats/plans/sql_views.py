@@ -1,57 +1,17 @@
-"""The store as Spark SQL views, for dashboards written as SQL.
-
-``register_store_views`` resolves the store's write files and registers the
-four keyed tables as temporary views (``posts``, ``tweet_types``,
-``platform_types``, ``languages``), plus the look-back function
-``refreshsub(ts)`` (``ts - 60 seconds``). The dashboard statements below then
-run as plain Spark SQL: Catalyst pushes the column selection to the Parquet
-scans and plans the same partial aggregations as the DataFrame reports.
-"""
+"""The store's tables as Spark SQL views, for readers who write SQL."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from feedstats.plans import store_reports
 from feedstats.session import prepare
 
-LOOKBACK_FUNCTION = "refreshsub"
-
-# The four dashboard statements; {as_of} is a UTC timestamp literal.
-DASHBOARD_STATEMENTS = {
-    "types": (
-        "SELECT type, MAX(created) AS `timestamp`, CAST(COUNT(*) AS STRING) AS `count` "
-        "FROM tweet_types WHERE created BETWEEN refreshsub(TIMESTAMP '{as_of}') AND TIMESTAMP '{as_of}' "
-        "GROUP BY type"
-    ),
-    "tweet_count": (
-        "SELECT MAX(created) AS `timestamp`, CAST(COUNT(*) AS STRING) AS `count` "
-        "FROM posts WHERE created BETWEEN refreshsub(TIMESTAMP '{as_of}') AND TIMESTAMP '{as_of}'"
-    ),
-    "platform": "SELECT platform, MAX(created) AS `timestamp`, CAST(COUNT(*) AS STRING) AS `count` FROM platform_types GROUP BY platform",
-    "language": "SELECT language, MAX(created) AS `timestamp`, CAST(COUNT(*) AS STRING) AS `count` FROM languages GROUP BY language",
-}
-
-
-def register_lookback_function(spark: SparkSession, lookback_seconds: int = 60) -> None:
-    """Register ``refreshsub(ts)``: ``ts`` minus the look-back (60 s by default)."""
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {LOOKBACK_FUNCTION}(t TIMESTAMP) RETURNS TIMESTAMP "
-        f"RETURN t - make_interval(0, 0, 0, 0, 0, 0, {int(lookback_seconds)})"
-    )
-
 
 def register_store_views(spark: SparkSession, root: str) -> None:
-    """Register the resolved store tables of ``root`` as temporary views."""
+    """Register the resolved store tables of ``root`` as temporary views:
+    ``posts``, ``tweet_types``, ``platform_types`` and ``languages``."""
     prepare(spark)
     store_reports.stored_posts(spark, root).createOrReplaceTempView("posts")
     for table in ("tweet_types", "platform_types", "languages"):
         store_reports.stored_dimension(spark, root, table).createOrReplaceTempView(table)
-    register_lookback_function(spark)
-
-
-def dashboard_sql(spark: SparkSession, root: str, as_of=store_reports.REPLAY_AS_OF) -> dict[str, DataFrame]:
-    """The four dashboard results at ``as_of`` through the SQL views."""
-    register_store_views(spark, root)
-    literal = str(as_of).replace("T", " ")
-    return {chart: spark.sql(sql.format(as_of=literal)) for chart, sql in DASHBOARD_STATEMENTS.items()}

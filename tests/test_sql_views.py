@@ -1,15 +1,16 @@
-"""The SQL dashboard over the registered views equals the DataFrame reports."""
+"""The registered views hold the resolved store tables."""
 
 from feedstats.plans import sql_views, store_reports
 
 
-def test_sql_dashboard_matches_reports(spark, sf01):
-    results = sql_views.dashboard_sql(spark, sf01)
-    board = {}
-    for r in store_reports.refresh_dashboard(spark, sf01).collect():
-        board.setdefault(r.chart, {})[r.label] = (r.ts, r["count"])
-    assert {r.type: (r.timestamp, int(r["count"])) for r in results["types"].collect()} == board["types"]
-    (total,) = results["tweet_count"].collect()
-    assert (total.timestamp, int(total["count"])) == board["tweet_count"][None]
-    assert {r.platform: (r.timestamp, int(r["count"])) for r in results["platform"].collect()} == board["platform"]
-    assert {r.language: (r.timestamp, int(r["count"])) for r in results["language"].collect()} == board["language"]
+def test_views_equal_the_store_tables(spark, sf01):
+    sql_views.register_store_views(spark, sf01)
+    for view, report in (
+        ("posts", store_reports.latest_posts),
+        ("tweet_types", store_reports.collapse_tweet_types),
+        ("platform_types", store_reports.collapse_platform_types),
+        ("languages", store_reports.collapse_languages),
+    ):
+        expected = report(spark, sf01)
+        assert spark.table(view).select(expected.columns).exceptAll(expected).isEmpty()
+        assert spark.table(view).count() == expected.count()
