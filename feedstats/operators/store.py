@@ -43,17 +43,20 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[str], columns: lis
     return latest.select(*keys, *[F.col("_latest").getField(c).alias(c) for c in columns])
 
 
-def latest_posts(writes: DataFrame, order: list[str] | None = None) -> DataFrame:
+def latest_posts(writes: DataFrame, order: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
     """The post table as it stands: last write per ``tweet_id``.
 
     ``order`` defaults to ``(batch_id, seq)``. A later write replaces every
     column, NULLs included; ``created`` is cut to the millisecond. Filters on
     ``created`` belong after this, since an upsert can move a post's time.
+    ``columns`` names the stored columns to resolve, ``created`` among them;
+    the others are not read.
     """
     order = order or ["batch_id", "seq"]
-    cols = [c for c in schemas.STORED_COLUMNS if c != "tweet_id"]
+    columns = ["tweet_id", *(columns or [c for c in schemas.STORED_COLUMNS if c != "tweet_id"])]
+    cols = columns[1:]
     resolved = latest_by_key(writes, ["tweet_id"], order, cols)
-    return resolved.withColumn("created", to_store_precision("created")).select(*schemas.STORED_COLUMNS)
+    return resolved.withColumn("created", to_store_precision("created")).select(*columns)
 
 
 def storable(dimension: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstats import schemas
-from feedstats.functions.timecols import floor_to_interval, to_store_precision
+from feedstats.functions.timecols import floor_to_interval, lookback_start, to_instant, to_store_precision
 from feedstats.operators import metrics, store
 from feedstats.session import prepare, run_folder
 from feedstats.sources import versioned
@@ -22,23 +22,27 @@ from feedstats.sources.tables import read_table
 REPLAY_AS_OF = "2024-05-06T03:00:00"
 
 
-def stored_dimension(spark: SparkSession, root: str, table: str, collapse: bool = True) -> DataFrame:
+def stored_dimension(spark: SparkSession, root: str, table: str, collapse: bool = True, as_of=None) -> DataFrame:
     """Resolve a dimension table's write files to its stored rows.
 
     ``collapse=False`` keeps every storable write (one per post and label)
     instead of one row per ``(value, millisecond)``, to count posts rather
-    than milliseconds.
+    than milliseconds. ``as_of`` limits the read to what the minute up to then
+    needs; the bound is on the times as written, so files can be skipped by it.
     """
     dim = schemas.DIMENSIONS[table]
     marks = read_table(spark, root, schemas.MARK_TABLES[table])
+    if as_of is not None:
+        end = to_instant(as_of) + F.expr("INTERVAL 1 MILLISECOND")
+        marks = marks.where((F.col("created") >= lookback_start(as_of)) & (F.col("created") < end))
     if collapse:
         return store.collapse_by_key(marks, dim)
     return marks.filter(store.storable(dim)).select(dim, to_store_precision("created").alias("created"))
 
 
-def stored_posts(spark: SparkSession, root: str) -> DataFrame:
+def stored_posts(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """Resolve the post writes under ``root`` to the post table (last write per tweet id)."""
-    return store.latest_posts(read_table(spark, root, "post_writes"))
+    return store.latest_posts(read_table(spark, root, "post_writes"), columns=columns)
 
 
 def collapse_tweet_types(spark: SparkSession, root: str) -> DataFrame:
@@ -68,14 +72,14 @@ def latest_posts(spark: SparkSession, root: str) -> DataFrame:
 def recent_type_counts(spark: SparkSession, root: str, as_of=REPLAY_AS_OF, collapse: bool = True) -> DataFrame:
     """Stored type rows per type in the minute up to ``as_of``, with the latest time."""
     prepare(spark)
-    types = stored_dimension(spark, root, "tweet_types", collapse)
+    types = stored_dimension(spark, root, "tweet_types", collapse, as_of)
     return metrics.recent_counts_by(types, "type", as_of).select("type", "timestamp", "count")
 
 
 def recent_post_count(spark: SparkSession, root: str, as_of=REPLAY_AS_OF) -> DataFrame:
     """Stored posts whose ingest time lies in the minute up to ``as_of`` (one row)."""
     prepare(spark)
-    return metrics.recent_total(stored_posts(spark, root), as_of)
+    return metrics.recent_total(stored_posts(spark, root, ["created"]), as_of)
 
 
 def platform_counts(spark: SparkSession, root: str, collapse: bool = True) -> DataFrame:
@@ -109,7 +113,7 @@ def type_series(spark: SparkSession, root: str, collapse: bool = True) -> DataFr
 def post_count_series(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute count of stored posts by ingest time, empty minutes as 0."""
     prepare(spark)
-    return metrics.fill_minutes(metrics.minute_counts(stored_posts(spark, root)))
+    return metrics.fill_minutes(metrics.minute_counts(stored_posts(spark, root, ["created"])))
 
 
 def dashboard_rows(types: DataFrame, total: DataFrame, platforms: DataFrame, languages: DataFrame) -> DataFrame:
@@ -139,8 +143,8 @@ def refresh_dashboard(spark: SparkSession, root: str, as_of=REPLAY_AS_OF) -> Dat
     language counts with their shares.
     """
     prepare(spark)
-    types = metrics.recent_counts_by(stored_dimension(spark, root, "tweet_types"), "type", as_of)
-    total = metrics.recent_total(stored_posts(spark, root), as_of)
+    types = metrics.recent_counts_by(stored_dimension(spark, root, "tweet_types", as_of=as_of), "type", as_of)
+    total = metrics.recent_total(stored_posts(spark, root, ["created"]), as_of)
     platforms = metrics.counts_by(stored_dimension(spark, root, "platform_types"), "platform")
     languages = metrics.counts_by(stored_dimension(spark, root, "languages"), "language")
     return dashboard_rows(types, total, platforms, languages)
@@ -206,7 +210,7 @@ def store_write_health(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("written_rows"),
         F.count(F.when(F.col("tweet_id").isNull(), F.lit(1))).alias("rejected_rows"),
     )
-    held = store.latest_posts(writes).groupBy(hour("created").alias("hour")).agg(F.count(F.lit(1)).alias("stored_rows"))
+    held = store.latest_posts(writes, columns=["created"]).groupBy(hour("created").alias("hour")).agg(F.count(F.lit(1)).alias("stored_rows"))
     parts.append(_join_hours(written, held).withColumn("table_name", F.lit(schemas.POSTS_TABLE)))
     out = parts[0]
     for p in parts[1:]:

@@ -29,7 +29,7 @@ def _schema(name: str, schema):
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
-    """Batch read of table ``name`` under ``root``."""
+    """Batch read of table ``name`` under ``root``; a missing table is an error."""
     schema = _schema(name, schema)
     single = table_path(root, name)
     if fs.exists(spark, single):
@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     folder = posixpath.join(root.rstrip("/"), name)
     if fs.exists(spark, folder):
         return spark.read.schema(schema).parquet(folder)
-    return spark.createDataFrame([], schema)
+    raise FileNotFoundError(f"no table {name}: neither {single} nor {folder} exists")
 
 
 def stream_table(
