@@ -13,6 +13,7 @@ capitalised throughout or carries symbols also counts as its shape.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,6 +54,15 @@ def text_features(texts: list[bytes | None]) -> list[np.ndarray]:
     return out
 
 
+def _pack(features: np.ndarray) -> bytes:
+    """Ascending features as compressed steps from one to the next."""
+    return zlib.compress(np.diff(features, prepend=np.int32(0)).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(packed), dtype=np.int32), dtype=np.int32)
+
+
 def fit_hinge(features: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray, epochs: int = EPOCHS, penalty: float = PENALTY) -> np.ndarray:
     """Weights (the last one is the bias) of a linear model on scaled indicators, by dual coordinate descent.
 
@@ -86,7 +96,7 @@ def learn_quality(spark: SparkSession, labelled: DataFrame) -> tuple[np.ndarray,
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in blocks(batches, "text"):
-            packed = pa.array([f.tobytes() for f in text_features(texts)], pa.binary())
+            packed = pa.array([_pack(f) for f in text_features(texts)], pa.binary())
             yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), packed], ["doc_id", "label", "features"])
 
     rows = labelled.where("label in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"), F.col("text").cast("binary").alias("text"))
@@ -96,7 +106,7 @@ def learn_quality(spark: SparkSession, labelled: DataFrame) -> tuple[np.ndarray,
         seen = np.zeros((2, FEATURES), dtype=np.int64)
         for batch in batches:
             for label, packed in zip(batch.label, batch.features):
-                seen[label, np.frombuffer(packed, dtype=np.int32)] += 1
+                seen[label, _unpack(packed)] += 1
         feature = np.flatnonzero(seen.any(axis=0))
         yield pd.DataFrame({"feature": feature, "bad": seen[0, feature], "good": seen[1, feature]})
 
@@ -110,7 +120,7 @@ def learn_quality(spark: SparkSession, labelled: DataFrame) -> tuple[np.ndarray,
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "label"])
-        weights = fit_hinge([np.frombuffer(f, dtype=np.int32) for f in group.features], group.label.to_numpy() * 2.0 - 1, ratio)
+        weights = fit_hinge([_unpack(f) for f in group.features], group.label.to_numpy() * 2.0 - 1, ratio)
         feature = np.flatnonzero(weights)
         return pd.DataFrame({"feature": feature, "weight": weights[feature]})
 
