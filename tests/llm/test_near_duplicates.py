@@ -1,6 +1,5 @@
 """Near-duplicate groups against a comparison of every pair."""
 
-import os
 import re
 
 from feedstats.llm.near_duplicates import near_duplicate_documents, near_duplicates
