@@ -43,6 +43,7 @@ LEAST_SHARED = 0.2
 FEW = 12
 HUBS = 128
 SLICE = 512
+PAIRS_AT_ONCE = 4096
 
 
 def shingle_sets(texts: list[bytes | None], size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -201,11 +202,14 @@ def _overlapping(least: float, k: int) -> Callable[[Iterator[pa.RecordBatch]], I
                 both = members @ hubs.T
                 member, hub = np.nonzero((both >= least * np.minimum(sizes[:, None], hub_sizes)) & (roots[:, None] != hub_roots))
                 (sketches, ends), (hub_sketches, hub_ends) = padded(sizes, values), padded(hub_sizes, hub_values)
-                end = np.minimum(ends[member], hub_ends[hub])[:, None]
-                held = lambda rows: ((rows <= end) & (rows < padding)).sum(axis=1)
-                both = both[member, hub]
-                likely = both >= least * (held(sketches[member]) + held(hub_sketches[hub]) - both)
-                found.append(np.sort(np.stack([nodes[member[likely]], hub_nodes[hub[likely]]], axis=1), axis=1))
+                # In parts, as each pair takes two sketches of memory.
+                for part in range(0, len(member), PAIRS_AT_ONCE):
+                    m, h = member[part:part + PAIRS_AT_ONCE], hub[part:part + PAIRS_AT_ONCE]
+                    end = np.minimum(ends[m], hub_ends[h])[:, None]
+                    held = lambda rows: ((rows <= end) & (rows < padding)).sum(axis=1)
+                    shared = both[m, h]
+                    likely = shared >= least * (held(sketches[m]) + held(hub_sketches[h]) - shared)
+                    found.append(np.sort(np.stack([nodes[m[likely]], hub_nodes[h[likely]]], axis=1), axis=1))
             pairs = np.unique(np.concatenate(found), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 

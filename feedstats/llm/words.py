@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays over one byte buffer.
 
 Spark deals the documents out; inside a task each Arrow batch is cut into
-blocks of a few megabytes (a longer text is a block of its own), and a block's
+blocks of half a megabyte (a longer text is a block of its own), and a block's
 words are found and hashed without a Python loop over words.
 
 A word is a run of bytes other than space and ``\\t\\n\\v\\f\\r``, so a UTF-8
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
