@@ -37,11 +37,13 @@ from feedstats.session import run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
-BLOCK_IDS = 2_000_000
+BLOCK_IDS = 1_000_000
 MIN_PAIRS = 16
 PAIRS_A_TURN = 2048
 MIN_GAIN = 0.01
-MAX_PIECES = 500_000
+# Pieces remembered and encoded at a time; both only bound a worker's memory.
+MAX_PIECES = 200_000
+PIECES_AT_ONCE = 8192
 SYMBOLS = 1 << 16
 
 BLOCK_SCHEMA = "part int, block int, n_ids int, total long, doc_ids binary, lengths binary, firsts binary, rules binary, expanded binary, symbols binary"
@@ -94,7 +96,8 @@ class PieceEncoder:
                             fresh.append(pieces[i])
             rows.append(row)
         if fresh:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
+            parts = (fresh[i:i + PIECES_AT_ONCE] for i in range(0, len(fresh), PIECES_AT_ONCE))
+            encoded = [e.ids for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, encoded), np.int64, len(encoded))])
             self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(encoded), np.uint16)])
         begins = np.cumsum(self.sizes) - self.sizes
