@@ -231,6 +231,8 @@ def read_token_blocks(stored: DataFrame) -> DataFrame:
     """Decode every document: ``doc_id, start`` (ids of all documents before it) ``, n_tokens, ids_crc32``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that has written blocks before needs its encoder's memory now.
+        _encoder.cache_clear()
         for batch in batches:
             for row in range(batch.num_rows):
                 block = batch.slice(row, 1).to_pylist()[0]
