@@ -7,12 +7,9 @@ a split word does not match, and a leading ``#`` or surrounding white space
 in a term changes nothing. Accents are kept. A term without tokens matches
 nothing, and inactive terms are ignored.
 
-The term list is small by nature (a source's keyword filter accepts a few
-hundred at most), so up to ``INLINE_TERM_LIMIT`` active terms are compiled
-into the filter expression itself: each status is checked where it is read,
-with no join and no shuffle. A longer list is matched by an equi-join of the
-texts' token n-grams with the terms, which Spark can broadcast or shuffle as
-the sizes require.
+The terms reach the statuses as the one value of a subquery: a map from phrase
+to term ids. Each status is checked where it is read, with no shuffle, for a
+list of any length, in batch and in streams alike.
 """
 
 from __future__ import annotations
@@ -22,8 +19,9 @@ from pyspark.sql import functions as F
 
 from feedstats.functions.text import tokens
 
-INLINE_TERM_LIMIT = 1000
+_TERMS = "_terms"
 _TOKENS = "_tokens"
+_FOUND = "_found"
 
 
 def term_phrases(terms: DataFrame) -> DataFrame:
@@ -37,94 +35,30 @@ def term_phrases(terms: DataFrame) -> DataFrame:
     )
 
 
-def ngrams(tok: Column, n: int) -> Column:
-    """The runs of ``n`` consecutive tokens, each joined by a space.
+def term_lookup(terms: DataFrame) -> DataFrame:
+    """The active terms as one row with one struct: ``ids`` (phrase -> term ids)
+    and ``sizes`` (the phrases' numbers of tokens)."""
+    phrases = term_phrases(terms).groupBy("phrase", "n").agg(F.collect_set("term_id").alias("ids"))
+    ids = F.map_from_entries(F.collect_list(F.struct("phrase", "ids")))
+    return phrases.agg(F.struct(ids.alias("ids"), F.collect_set("n").alias("sizes")).alias("lookup"))
 
-    Built by zipping ``n`` shifted copies of the token array, so the lambdas
-    only see their own elements: a lambda that referred to the token array
-    itself would make Spark recompute the tokens for every element.
-    """
-    if n == 1:
-        return tok
-    m = F.size(tok) - F.lit(n - 1)
-    runs = F.slice(tok, 1, m)
-    for k in range(2, n + 1):
-        runs = F.zip_with(runs, F.slice(tok, k, m), lambda a, b: F.concat(a, F.lit(" "), b))
+
+def ngrams(tok: Column, n: Column) -> Column:
+    """The runs of ``n`` consecutive tokens, each joined by a space."""
+    runs = F.transform(F.sequence(F.lit(1), F.size(tok) - n + 1), lambda i: F.array_join(F.slice(tok, i, n), " "))
     return F.when(F.size(tok) >= n, runs).otherwise(F.array().cast("array<string>"))
 
 
-def _gram_col(n: int) -> str:
-    return f"_grams{n}"
-
-
-def _inline_term_ids(compiled: dict[str, list[int]]) -> Column:
-    """Term ids whose phrase is among the status's n-grams (columns ``_gramsN``)."""
-    hits = [
-        F.when(
-            F.array_contains(F.col(_gram_col(len(p.split(" ")))), F.lit(p)),
-            F.array(*[F.lit(i).cast("long") for i in ids]),
-        )
-        for p, ids in compiled.items()
-    ]
-    return F.array_sort(F.array_distinct(F.flatten(F.array_compact(F.array(*hits)))))
-
-
-def compile_terms(terms: DataFrame) -> dict[str, list[int]] | None:
-    """phrase -> sorted term ids for the active terms, or None when the list
-    is longer than ``INLINE_TERM_LIMIT`` (then it is matched by a join)."""
-    phrases = term_phrases(terms)
-    rows = phrases.limit(INLINE_TERM_LIMIT + 1).collect()
-    if len(rows) > INLINE_TERM_LIMIT:
-        return None
-    compiled: dict[str, list[int]] = {}
-    for r in rows:
-        compiled.setdefault(r.phrase, []).append(int(r.term_id))
-    return {p: sorted(ids) for p, ids in sorted(compiled.items())}
-
-
-def match_inline(statuses: DataFrame, compiled: dict[str, list[int]], text_col: str = "text") -> DataFrame:
-    """``statuses`` with ``term_ids`` added, keeping only matching rows.
-
-    Each status's tokens and token n-grams are computed once; a status whose
-    tokens share nothing with the terms' first tokens is dropped before the
-    phrase checks.
-    """
-    if not compiled:
-        return statuses.withColumn("term_ids", F.array().cast("array<bigint>")).filter(F.lit(False))
-    firsts = sorted({p.split(" ")[0] for p in compiled})
-    sizes = sorted({len(p.split(" ")) for p in compiled})
-    tok = F.col(_TOKENS)
-    with_tokens = statuses.withColumn(_TOKENS, tokens(text_col))
-    candidates = with_tokens.filter(F.arrays_overlap(tok, F.array(*[F.lit(f) for f in firsts])))
-    with_grams = candidates.select("*", *[ngrams(tok, n).alias(_gram_col(n)) for n in sizes])
-    matched = with_grams.withColumn("term_ids", _inline_term_ids(compiled))
-    return matched.filter(F.size("term_ids") > 0).drop(_TOKENS, *[_gram_col(n) for n in sizes])
-
-
-def match_by_join(statuses: DataFrame, terms: DataFrame, key: str = "seq", text_col: str = "text") -> DataFrame:
-    """Like ``match_inline`` for term lists of any length.
-
-    Each status's distinct token n-grams (for the term lengths present) are
-    joined with the terms on the phrase; matches are gathered per status and
-    joined back to the statuses on ``key``, which must be unique.
-    """
-    phrases = term_phrases(terms)
-    sizes = sorted(int(r.n) for r in phrases.select("n").distinct().collect())
-    if not sizes:
-        return statuses.withColumn("term_ids", F.array().cast("array<bigint>")).filter(F.lit(False))
-    tok = tokens(text_col)
-    grams = statuses.select(
-        key, F.explode(F.array_distinct(F.concat(*[ngrams(tok, n) for n in sizes]))).alias("phrase")
-    )
-    hits = grams.join(phrases.select("phrase", "term_id"), "phrase").groupBy(key).agg(
-        F.array_sort(F.collect_set("term_id")).alias("term_ids")
-    )
-    return statuses.join(hits, key)
+def _once(value: Column) -> Column:
+    """``value`` as a generated column, which Spark computes once however often
+    later filters and columns refer to it."""
+    return F.explode(F.array(value))
 
 
 def track_keywords(statuses: DataFrame, terms: DataFrame, text_col: str = "text") -> DataFrame:
     """The statuses mentioning an active term, each with its ascending ``term_ids``."""
-    compiled = compile_terms(terms)
-    if compiled is None:
-        return match_by_join(statuses, terms, text_col=text_col)
-    return match_inline(statuses, compiled, text_col)
+    cut = statuses.select("*", term_lookup(terms).scalar().alias(_TERMS), _once(tokens(text_col)).alias(_TOKENS))
+    grams = F.flatten(F.transform(F.col(_TERMS)["sizes"], lambda n: ngrams(F.col(_TOKENS), n)))
+    found = cut.select("*", _once(F.array_intersect(grams, F.map_keys(F.col(_TERMS)["ids"]))).alias(_FOUND))
+    ids = F.flatten(F.transform(_FOUND, lambda phrase: F.element_at(F.col(_TERMS)["ids"], phrase)))
+    return found.filter(F.size(_FOUND) > 0).select(*statuses.columns, F.array_sort(ids).alias("term_ids"))

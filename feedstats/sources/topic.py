@@ -44,32 +44,18 @@ def kafka_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, "kafka.acks": "all"}
 
 
-def append_batch(messages: DataFrame, folder: str, batch_id: int) -> None:
-    """Append one micro-batch of messages to a topic folder, tagged with its batch.
-
-    A batch replayed after a failure appends its messages again; readers
-    keep one message per ``seq`` (see ``read_topic_folder``), so a replay
-    never shows up twice. Nothing is ever overwritten or removed.
-    """
-    out = _as_bytes(messages).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-    out.write.mode("append").partitionBy("batch_id").parquet(folder)
-
-
 def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages of a topic folder, one per ``seq``.
+    """The messages of a topic folder written by the streaming file sink.
 
-    Works for folders written by the streaming file sink (whose commit log
-    Spark follows, so each batch appears once) and for folders of appended
-    batches (where a replayed batch's copies are dropped here).
+    Spark follows the sink's commit log, so each micro-batch appears once.
     """
     from feedstats.sources import fs
 
     if not fs.exists(spark, folder):
         return spark.createDataFrame([], TOPIC_MESSAGE)
-    rows = spark.read.parquet(folder).select(
+    return spark.read.parquet(folder).select(
         "seq", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )
-    return rows.dropDuplicates(["seq"])
 
 
 def publish_all(messages: DataFrame, root: str, name: str = "topic") -> str:

@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from feedstats.operators import keywords
 from feedstats.operators.flatten import flatten_statuses, to_messages
 from feedstats.sources import topic
-from feedstats.streaming.runner import with_trigger
 
 INGEST_TRIGGER_SECONDS = 10
 
@@ -35,26 +34,12 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start publishing the tracked statuses of a status stream.
 
-    The active terms are read once, when the query starts. A term list too
-    long to compile into the filter is matched per micro-batch by a join
-    instead, with the messages appended to the topic folder.
+    ``terms`` is a batch table of any length; each micro-batch reads it anew.
     """
-    compiled = keywords.compile_terms(terms)
-    if compiled is None:
-        return _start_joined(statuses, terms, topic_folder, checkpoint, trigger_seconds)
-    messages = to_messages(flatten_statuses(keywords.match_inline(statuses, compiled)))
+    messages = to_messages(flatten_statuses(keywords.track_keywords(statuses, terms)))
     return topic.write_topic(messages, topic_folder, checkpoint, trigger_seconds, bootstrap_servers, topic_name)
 
 
-def _start_joined(statuses, terms, topic_folder, checkpoint, trigger_seconds) -> StreamingQuery:
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        matched = keywords.match_by_join(batch, terms)
-        topic.append_batch(to_messages(flatten_statuses(matched)), topic_folder, batch_id)
-
-    writer = statuses.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger_seconds).start()
-
-
 def run_ingest(
     spark,
     source_root: str,

@@ -123,11 +123,12 @@ def test_collapse_merges_milliseconds_and_drops_rejects(spark):
     assert store.rejected_marks(df, "platform").count() == 3
 
 
-@pytest.mark.parametrize("strategy", ["inline", "join"])
-def test_keyword_matching(spark, strategy):
+@pytest.mark.parametrize("others", [0, 1500])
+def test_keyword_matching(spark, others):
     # Terms and texts made up for the test.
     terms = spark.createDataFrame(
-        [(1, "nimbusphone", True), (2, " #NimbusPhone ", True), (3, "nimbus phone", True), (4, "zephyr", False), (5, "???", True), (6, "Café", True)],
+        [(1, "nimbusphone", True), (2, " #NimbusPhone ", True), (3, "nimbus phone", True), (4, "zephyr", False), (5, "???", True), (6, "Café", True)]
+        + [(100 + i, f"other term {i}", True) for i in range(others)],
         "term_id long, term string, active boolean",
     )
     texts = [
@@ -140,11 +141,19 @@ def test_keyword_matching(spark, strategy):
         (7, "un cafe noir"),
         (8, "#nimbusphone nimbus phone"),
         (9, "x" * 3000 + " nimbusphone " + "y " * 3000),
+        (10, None),
+        (11, ""),
     ]
     df = spark.createDataFrame(texts, "seq long, text string")
-    if strategy == "inline":
-        out = keywords.match_inline(df, keywords.compile_terms(terms))
-    else:
-        out = keywords.match_by_join(df, terms)
+    out = keywords.track_keywords(df, terms)
+    assert out.columns == ["seq", "text", "term_ids"]
     got = {r.seq: list(r.term_ids) for r in out.collect()}
     assert got == {1: [1, 2], 3: [3], 6: [6], 8: [1, 2, 3], 9: [1, 2]}
+    assert keywords.track_keywords(df, terms.limit(0)).count() == 0
+
+
+def test_keyword_matching_cuts_each_text_once(spark, sf001):
+    from feedstats.plans import status_reports
+
+    plan = status_reports.term_minute_counts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(lower(text") == 1

@@ -235,7 +235,7 @@ def test_ingest_feeds_the_fanout(spark, scratch):
         (3, 10, t0, (1, "Ann", "a"), False, None, None, None, '<a href="u">Web</a>', "nimbus phone again", "en", t0 + dt.timedelta(seconds=2)),
     ]
     spark.createDataFrame(statuses, schemas.STATUS).coalesce(1).write.parquet(os.path.join(scratch, "src", "raw_statuses"))
-    terms = spark.createDataFrame([(1, "nimbus phone", True, t0)], schemas.TRACKED_TERMS)
+    terms = spark.createDataFrame([(1, "nimbus phone", True, t0)] + [(i, f"other {i}", True, t0) for i in range(2, 1500)], schemas.TRACKED_TERMS)
     topic_folder = os.path.join(scratch, "topic")
     run_to_end(ingest_stream.start_ingest(
         stream_table(spark, os.path.join(scratch, "src"), "raw_statuses"), terms, topic_folder, os.path.join(scratch, "ck1"), trigger_seconds=None
