@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from feedstats import schemas
 from feedstats.functions.timecols import floor_to_interval, lookback_start, to_instant, to_store_precision
-from feedstats.operators import metrics, store
+from feedstats.functions.text import extract_platform
+from feedstats.operators import classify, metrics, store, trends
 from feedstats.session import prepare, run_folder
 from feedstats.sources import versioned
 from feedstats.sources.tables import read_table
@@ -224,6 +225,27 @@ def store_write_health(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def hourly_post_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stored posts per hour, platform, language and country, in counts that add
+    up to all posts, with those that are retweets, replies and quotes."""
+    prepare(spark)
+    columns = ["created", "source", "language", "country_code", "is_retweeted", "reply_user_id", "quoted_status_id"]
+    is_type = classify.type_conditions()
+    keys = [floor_to_interval("created", 3600).alias("hour"), extract_platform("source").alias("platform"), "language", "country_code"]
+    return stored_posts(spark, root, columns).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(is_type[schemas.RETWEET]).alias("retweets"),
+        F.count_if(is_type[schemas.REPLY]).alias("replies"),
+        F.count_if(is_type[schemas.QUOTE]).alias("quotes"),
+    )
+
+
+def trending_words(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, the ten words whose share of the stored posts rose most over the hour before."""
+    prepare(spark)
+    return trends.rising_words(stored_posts(spark, root, ["created", "tweet_text"]))
+
+
 def platform_minute_series(spark: SparkSession, root: str) -> DataFrame:
     """Per minute and platform: stored platform rows, for a per-minute platform
     chart beside the type chart. Minutes and platforms without rows are absent."""

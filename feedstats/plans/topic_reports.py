@@ -97,6 +97,20 @@ def reject_messages(spark: SparkSession, root: str, target: str | None = None) -
     return versioned.read_current(spark, target, "rejects", schemas.REJECT).select("seq", "table_name")
 
 
+def hourly_reject_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of publishing and store table: messages, those the table rejects,
+    and their share, to catch a client or producer that sends broken records."""
+    prepare(spark)
+    rejected = [F.count_if(F.array_contains("rejected_by", table)).alias(table) for table in schemas.STORE_TABLES]
+    hours = (
+        _facts(spark, root, keep=["published_at"])
+        .groupBy(floor_to_interval("published_at", 3600).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("messages"), *rejected)
+    )
+    rates = hours.unpivot(["hour", "messages"], list(schemas.STORE_TABLES), "table_name", "rejected")
+    return rates.select("hour", "table_name", "messages", "rejected", (F.col("rejected") / F.col("messages")).alias("reject_rate"))
+
+
 def type_counts_uncollapsed(spark: SparkSession, root: str) -> DataFrame:
     """All-time label count per type over every message, without the store's merge."""
     prepare(spark)

@@ -22,6 +22,8 @@ REPORTS = [
     "refresh_dashboard",
     "platform_minute_series",
     "language_minute_series",
+    "hourly_post_summary",
+    "trending_words",
 ]
 
 

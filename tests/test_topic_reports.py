@@ -17,6 +17,7 @@ REPORTS = [
     "build_platform_types",
     "build_languages",
     "reject_messages",
+    "hourly_reject_rates",
     "type_counts_uncollapsed",
     "late_messages",
     "late_message_minutes",
