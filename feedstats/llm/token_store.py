@@ -42,6 +42,7 @@ MIN_PAIRS = 16
 PAIRS_A_TURN = 2048
 MIN_GAIN = 0.01
 MAX_PIECES = 500_000
+JOINED_PIECES = 256
 SYMBOLS = 1 << 16
 
 BLOCK_SCHEMA = "part int, block int, n_ids int, total long, doc_ids binary, lengths binary, firsts binary, rules binary, expanded binary, symbols binary"
@@ -62,17 +63,39 @@ class PieceEncoder:
 
     OTHER_SPACES = "\t\r\v\f\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
     WIDE = ("  ", "\n ", " \n", *OTHER_SPACES)
+    SPACE = "\u0120"  # how byte-level vocabularies write a space
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.n_ids = self.tokenizer.get_vocab_size()
         if self.n_ids >= SYMBOLS - PAIRS_A_TURN:
             raise ValueError(f"{path}: the ids must leave room for new symbols below {SYMBOLS}")
+        self.spaced = np.zeros(self.n_ids, dtype=bool)  # ids of tokens that begin with a space
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == self.SPACE]] = True
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.sizes = np.empty(0, dtype=np.uint16), np.empty(0, dtype=np.int64)
+        self.ids = np.empty(0, dtype=np.uint16)
+        self.begins, self.sizes = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces. Those with one space, at their front, go through the tokenizer many at a time: each begins at a spaced token."""
+        words = np.fromiter((p.rfind(" ") == 0 and not p[-1].isspace() for p in pieces), bool, len(pieces))
+        joined, apart = list(itertools.compress(pieces, words)), list(itertools.compress(pieces, ~words))
+        runs = ["".join(joined[i:i + JOINED_PIECES]) for i in range(0, len(joined), JOINED_PIECES)]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(runs + apart, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint16, lengths.sum())
+        end = lengths[:len(runs)].sum()
+        begins, sizes = np.empty(len(pieces), dtype=np.int64), np.empty(len(pieces), dtype=np.int64)
+        begins[words] = np.flatnonzero(self.spaced[ids[:end]])
+        sizes[words] = np.diff(begins[words], append=end)
+        sizes[~words] = lengths[len(runs):]
+        begins[~words] = end + np.cumsum(sizes[~words]) - sizes[~words]
+        self.begins = np.concatenate([self.begins, begins + len(self.ids)])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
@@ -94,11 +117,8 @@ class PieceEncoder:
                             fresh.append(pieces[i])
             rows.append(row)
         if fresh:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-            self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, encoded), np.int64, len(encoded))])
-            self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(encoded), np.uint16)])
-        begins = np.cumsum(self.sizes) - self.sizes
-        return [expand(np.array(row, dtype=np.int64), begins, self.sizes, self.ids) for row in rows]
+            self._learn(fresh)
+        return [expand(np.array(row, dtype=np.int64), self.begins, self.sizes, self.ids) for row in rows]
 
 
 def expand(symbols: np.ndarray, begins: np.ndarray, sizes: np.ndarray, flat: np.ndarray) -> np.ndarray:
