@@ -44,6 +44,15 @@ def test_white_space_never_changes_the_ids(seed):
     assert [i.tolist() for i in token_store.PieceEncoder(PATH).encode(texts)] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_pieces_encoded_together_keep_their_ids():
+    rng = random.Random(3)
+    parts = ["a", "Be", "12", "'s", ".", "\n", "é", "<|endoftext|>", "日本"]
+    texts = [" ".join("".join(rng.choices(parts, k=rng.randint(1, 5))).strip("\n") for _ in range(9)) + rng.choice(["", " ", "\n"]) for _ in range(800)]
+    encoder, tokenizer = token_store.PieceEncoder(PATH), Tokenizer.from_file(PATH)
+    for some in (texts[:400], texts[300:]):
+        assert [i.tolist() for i in encoder.encode(some)] == [e.ids for e in tokenizer.encode_batch(some, add_special_tokens=False)]
+
+
 def test_blocks_shrink_and_open_at_any_document():
     rng = np.random.default_rng(1)
     phrases = [rng.integers(0, 50_000, 12).astype(np.uint16) for _ in range(40)]
