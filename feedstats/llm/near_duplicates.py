@@ -44,6 +44,10 @@ FEW = 12
 HUBS = 128
 SLICE = 512
 PAIRS_AT_ONCE = 4096
+# Shingles are ordered by how many fall into the same one of so many classes by hash.
+CLASSES = 1 << 18
+# Set sizes within a band differ by 5 %.
+BANDS = 20
 
 
 def shingle_sets(texts: list[bytes | None], size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -165,7 +169,58 @@ def _find_links(lists: DataFrame, nodes: DataFrame, docs: DataFrame, tables: Run
     blocks_of_pairs = slices.join(central.groupBy("value").agg(entry.alias("hubs")), "value").select("members", "hubs")
     overlapping = _overlapping(_least_estimate(similarity, k), k)
     pairs = tables.keep(blocks_of_pairs.mapInArrow(overlapping, "a long, b long").distinct(), "pairs-mixed")
-    return links.union(tables.keep(_confirm(pairs, sets, similarity), "links-mixed"))
+    links = links.union(tables.keep(_confirm(pairs, sets, similarity), "links-mixed"))
+
+    long = lists.where(F.col("length") > HUBS)
+    if long.isEmpty():
+        return links
+    roots = connected_components(links, tables, "groups-mixed")
+    placed = tables.keep(long.select("value", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed-long")
+    mixed = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("value")
+    pairs = _sharing_rare_shingles(placed.join(mixed, "value").select("node", "root").distinct(), sets, tables, similarity)
+    likely = tables.keep(_likely(pairs, sketches, similarity, k), "pairs-long")
+    return links.union(tables.keep(_confirm(likely, sets, similarity), "links-long"))
+
+
+def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, tables: RunTables, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of ``nodes`` (``node, root``) with different roots, all similar ones among them.
+
+    With all shingles in one order, rarest first, the first one that two sets
+    share bounds their overlap by what follows it in either set. So it stands
+    near the start of both, and the nearer the more alike their sizes are.
+    """
+    percent = round(100 * similarity)
+    counts = sets.select(F.explode("shingles").alias("s")).groupBy(F.col("s").bitwiseAND(CLASSES - 1).alias("class")).count().toArrow()
+    held = np.zeros(CLASSES, dtype=np.int64)
+    held[counts["class"].to_numpy()] = counts["count"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for i in range(batch.num_rows):
+                values = batch.column(1)[i].values.to_numpy()
+                order = np.lexsort((values, held[values & (CLASSES - 1)]))
+                found.append(values[order[:len(values) - -(-percent * len(values) // 100) + 1]])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(batch.column(1).value_lengths(), pa.int64()), _lists(found)], ["node", "size", "rare"])
+
+    rare = tables.keep(sets.mapInArrow(rarest, "node long, size long, rare array<long>").join(nodes, "node"), "rare")
+    entries = rare.select("node", "root", "size", F.posexplode("rare").alias("at", "shingle"))
+    # Pairs within a list's largest component are left out from the start.
+    largest = entries.groupBy("shingle", "root").count().groupBy("shingle").agg(F.count("*").alias("roots"), F.max_by("root", F.struct("count", "root")).alias("largest")).where("roots > 1")
+    shared = tables.keep(entries.join(largest.drop("roots"), "shingle").withColumn("inside", (F.col("root") == F.col("largest")).cast("int")).drop("largest"), "rare-shared")
+
+    band = lambda size: F.floor(F.ln(size) * BANDS)
+    left = F.col("size") - F.col("at")
+    least = F.ceil(F.col("size") * percent / 100)
+    most = F.least("size", F.floor(left * (100 + percent) / percent) - F.col("size"))
+    smaller = shared.where(left * (100 + percent) >= 2 * percent * F.col("size")).select("shingle", band(F.col("size")).alias("band"), "inside", F.struct("node", "root", "size", "at").alias("y"))
+    larger = (
+        shared.where(most >= least).select("shingle", F.explode(F.sequence(band(least), band(most))).alias("band"), F.struct("node", "root", "size", "at").alias("x"), "inside")
+        .withColumn("inside", F.explode(F.when(F.col("inside") == 1, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))))
+    )
+    enough = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) * (100 + percent) >= percent * (F.col("x.size") + F.col("y.size"))
+    pairs = larger.join(smaller, ["shingle", "band", "inside"]).where((F.col("x.root") != F.col("y.root")) & (F.col("y.size") <= F.col("x.size")) & enough)
+    return tables.keep(pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "pairs-rare")
 
 
 def _least_estimate(similarity: float, k: int) -> float:

@@ -55,6 +55,14 @@ def test_groups_larger_than_a_short_list_and_common_passages(spark):
     assert found(near_duplicates(spark, spark.createDataFrame(rows, SCHEMA))) == every_pair(rows)
 
 
+def test_pairs_within_a_large_template_family(spark):
+    template, words = " ".join(f"t{i}" for i in range(84)), lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    rows = [(i, f"{template} {words(f'p{i // 2}', 6)} {words(f'd{i}', 14)}") for i in range(600)]  # 80 shingles of all, 6 of a pair, 14 own
+    expected = every_pair(rows)
+    assert len({root for _, root in expected.values()}) == 300
+    assert found(near_duplicates(spark, spark.createDataFrame(rows, SCHEMA))) == expected
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n\t"), (4, "one two"), (5, "ONE\ntwo"), (6, "one two three"), (7, "Éa b c d e"), (8, "éa b c d e"), (9, "x " * 50_000), (10, "X x x x x x")]
     docs = spark.createDataFrame([(d, t, "a", 1, "s") for d, t in rows], SCHEMA + ", node string, value int, sketch string")
