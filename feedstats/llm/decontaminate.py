@@ -3,9 +3,10 @@
 Each text becomes a template: numbers, capitalised words and units after a
 number are replaced by typed placeholders (slots), the other words count
 without case or punctuation. Windows of a document's template are joined with
-those of the benchmark by hash. A match then needs consistent slots: within one
-copy, each value of the item stands for one value in the document and the
-other way round, as when one name is swapped for another throughout.
+those of the benchmark by hash. A changed window then needs consistent slots:
+within one copy, each of its values in the item stands for one value in the
+document and the other way round, as when one name is swapped for another
+throughout. Windows with the item's own values always count.
 """
 
 from __future__ import annotations
@@ -115,7 +116,7 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
 
     One row per document and item. An item counts as found if at least
     ``MIN_WINDOWS`` of its windows, or half of them if it has few, are in the
-    document with consistent slots; ``n_changed`` is the number of its slot
+    document, unchanged or with consistent slots; ``n_changed`` is the number of its slot
     values that differ there. Items of fewer than ``WINDOW_WORDS`` words are
     too short to tell from chance and are never found. Null or empty texts hold
     nothing, repeated rows count once, and other columns are not read.
@@ -129,14 +130,18 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
         .select("doc_id", "item_id", "at", (F.col("doc_at") - F.col("at")).alias("shift"), F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc")).alias("slots")),
         "hits",
     )
+    differs = F.exists("slots", lambda s: s["item"] != s["doc"])
     slots = hits.select(*copy, F.explode(F.filter("slots", lambda s: s["item"] != 0)).alias("s")).select(*copy, "s.item", "s.doc").distinct()
     side = lambda name: F.struct(F.lit(name).alias("side"), F.col(name).alias("value"))
     sides = F.explode(F.array(side("item"), side("doc")))
-    unsteady = slots.select(*copy, sides.alias("s")).groupBy(*copy, "s").count().where("count > 1").select(*copy).distinct()
+    unsteady = slots.select(*copy, sides.alias("s")).groupBy(*copy, "s").count().where("count > 1").select(*copy, "s")
+    held = hits.where(differs).select(*copy, "at", F.explode(F.filter("slots", lambda s: s["item"] != 0)).alias("v")).select(*copy, "at", "v.item", "v.doc")
+    doubtful = held.select(*copy, "at", sides.alias("s")).join(unsteady, [*copy, "s"], "left_semi").select(*copy, "at").distinct()
+    counted = hits.where(~differs).drop("slots").union(hits.where(differs).drop("slots").join(doubtful, [*copy, "at"], "left_anti").select(hits.drop("slots").columns))
     changed = slots.where("item != doc").groupBy("doc_id", "item_id").agg(F.count_distinct("item").alias("n_changed"))
     sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("item_windows"))
     return (
-        hits.join(unsteady, copy, "left_anti").groupBy("doc_id", "item_id").agg(F.count_distinct("at").alias("n_windows"))
+        counted.groupBy("doc_id", "item_id").agg(F.count_distinct("at").alias("n_windows"))
         .join(sizes, "item_id").where(F.col("n_windows") >= F.least(F.lit(MIN_WINDOWS), F.ceil(F.col("item_windows") / 2)))
         .join(changed, ["doc_id", "item_id"], "left")
         .select("doc_id", "item_id", "n_windows", "item_windows", F.coalesce("n_changed", F.lit(0)).alias("n_changed"))
