@@ -6,7 +6,8 @@ without case or punctuation. Windows of a document's template are joined with
 those of the benchmark by hash. A changed window then needs consistent slots:
 within one copy, each of its values in the item stands for one value in the
 document and the other way round, as when one name is swapped for another
-throughout. Windows with the item's own values always count.
+throughout. Windows with the item's own values always count, and as names are
+known by their capitals, windows of the plain lower-cased words are joined too.
 """
 
 from __future__ import annotations
@@ -57,8 +58,9 @@ _UNIT_HASHES = np.sort(split_words([u.encode() for u in UNITS], _between).hashes
 
 
 def template_windows(texts: list[bytes | None], size: int = WINDOW_WORDS) -> tuple[np.ndarray, ...]:
-    """Template windows of all texts: number of the text, word position, hash, and the slot values by word (0: no slot).
+    """Windows of all texts: number of the text, word position, hash, and the slot values by word (0: no slot).
 
+    A window with placeholders is there a second time by its plain words, without slots.
     Windows of mostly placeholders are left out: any list of numbers has them.
     """
     words = split_words(texts, _between)
@@ -75,9 +77,12 @@ def template_windows(texts: list[bytes | None], size: int = WINDOW_WORDS) -> tup
     at = window_starts(words, size)
     slots = np.concatenate([[0], np.cumsum(slot)])
     at = at[slots[at + size] - slots[at] <= MAX_SLOTS] if len(at) else at
+    plain = at[slots[at + size] > slots[at]] if len(at) else at
+    values = np.where(slot, exact, np.uint64(0))[at[:, None] + np.arange(size)]
+    hashes = np.concatenate([windows(template, size)[at], windows(exact, size)[plain]])
+    at = np.concatenate([at, plain])
     text = words.text_of[at]
-    values = np.where(slot, exact, np.uint64(0))
-    return text, at - words.first[text], windows(template, size)[at], values[at[:, None] + np.arange(size)]
+    return text, at - words.first[text], hashes, np.concatenate([values, np.zeros((len(plain), size), dtype=np.uint64)])
 
 
 def _windows_of(rows: DataFrame, key: str, sieve: bytes | None = None) -> DataFrame:

@@ -33,3 +33,10 @@ def test_inconsistent_values_remove_only_their_windows(spark):
     docs = spark.createDataFrame([(1, ITEM.replace("are Alice", "are Carol")), (2, UNSTEADY)], "doc_id long, text string")
     items = spark.createDataFrame([(1, ITEM), (2, SHORT)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_contamination(spark, docs, items).collect()} == {(1, 1)}
+
+
+def test_copies_in_another_case(spark):
+    text = "Then Alice met Bob near Paris while Carol and Dave went to Rome with Erin and Frank"
+    docs = spark.createDataFrame([(1, text.lower()), (2, text.upper())], "doc_id long, text string")
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    assert {r.doc_id for r in find_contamination(spark, docs, items).collect()} == {1, 2}
