@@ -40,3 +40,10 @@ def test_copies_in_another_case(spark):
     docs = spark.createDataFrame([(1, text.lower()), (2, text.upper())], "doc_id long, text string")
     items = spark.createDataFrame([(1, text)], "item_id long, text string")
     assert {r.doc_id for r in find_contamination(spark, docs, items).collect()} == {1, 2}
+
+
+def test_items_of_numbers_and_names_and_short_items(spark):
+    texts = ["12 + 7 - 3 + 44 - 9 + 15 - 2 + 31 - 6 =", "Alice Bob Carol Dave Erin Frank Grace Heidi Ivan Judy", "Who wrote Emma?"]
+    docs = spark.createDataFrame([(i, f"so {t} yes") for i, t in enumerate(texts)] + [(9, "1 2 3 4 5 6 7 8 9 10 11 12 who wrote it")], "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_contamination(spark, docs, items).collect()} == {(0, 0), (1, 1), (2, 2)}
