@@ -1,6 +1,7 @@
 """Find credentials in texts, and sort out false positives with a random forest.
 
-Any long run of key characters with a digit is a candidate. What tells a
+Any long run of key characters is a candidate, and so is any value, however
+short, that is assigned to a name with a credential word in it. What tells a
 credential from a checksum, an order number or a file name is how it looks and
 where it stands: its length, how often it changes between letters, digits and
 other characters, how much of it is made of ordinary words, the path of the
@@ -15,8 +16,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 
 KEY_RUN = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
-# Any text with a candidate matches this: of 15 characters around a digit, 8 are on one side.
-MAY_HOLD = r"[0-9][A-Za-z0-9+/_\-]{8}|[A-Za-z0-9+/_\-]{8}[0-9]"
 SPACE = r"[\x20\x09-\x0D]+"
 
 # At most so many labelled findings are learnt from, chosen by hash.
@@ -36,6 +35,10 @@ title tool type update upload user util value version video view web week work w
 
 # Words that introduce a credential.
 CREDENTIAL_WORDS = r"(?i)token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential"
+# A name with such a word and the sign that assigns to it.
+ASSIGNMENT = rf"(?:{CREDENTIAL_WORDS})[\w.\-]{{0,64}}[\"'`\])]{{0,3}}\s{{0,3}}(?:=>|:=|[=:])"
+# The value after it, if no line end follows: quoted up to the quote, else up to a separator.
+ASSIGNED = ASSIGNMENT + r"\s{0,3}(?:(?i:bearer|basic)\s{1,3})?[\"'`]?((?<=[\"'`])[^\s\"'`]+|(?<![\"'`])[^\s\"'`&;,]+)(?![^\n]*\n)"
 # Paths of texts that hold examples rather than live credentials.
 EXAMPLE_PATHS = r"(?i)(^|[/_.\-])(tests?|examples?|samples?|fixtures?|docs?|mocks?)([/_.\-]|$)|\.lock$"
 
@@ -46,10 +49,17 @@ def find_candidates(texts: DataFrame, keep: list[str], path: Column | None = Non
     """One row per candidate in the column ``text``: the columns ``keep``, ``word`` (its word's number, from 0) and ``FINDING``.
 
     ``before`` holds the two words before it and what precedes it in its own word.
+    Of an assigned value with white space in it, the first word is the candidate.
     """
-    words = texts.where(F.col("text").rlike(MAY_HOLD)).select(*keep, F.split("text", SPACE).alias("_words"), (path if path is not None else F.lit(None).cast("string")).alias("path"))
-    values = F.transform("_words", lambda w, i: F.transform(F.regexp_extract_all(w, F.lit(KEY_RUN), F.lit(0)), lambda v: F.struct(i.alias("word"), v.alias("value"))))
-    found = words.select("*", F.explode(F.filter(F.flatten(values), lambda v: v["value"].rlike("[0-9]"))).alias("_f"))
+    assigns = F.col("text").rlike(ASSIGNMENT)
+    words = texts.where(F.col("text").rlike(KEY_RUN) | assigns).select(*keep, F.split("text", SPACE).alias("_words"), assigns.alias("_assigns"), (path if path is not None else F.lit(None).cast("string")).alias("path"))
+    runs = lambda w: F.regexp_extract_all(w, F.lit(KEY_RUN), F.lit(0))
+    # Words hold no line end, so one marks where the word itself begins.
+    line = lambda w, i: F.concat(F.concat_ws(" ", F.get("_words", i - 2), F.get("_words", i - 1)), F.lit("\n"), w)
+    assigned = lambda w, i: F.array_except(F.regexp_extract_all(line(w, i), F.lit(ASSIGNED), F.lit(1)), runs(w))
+    found_in = lambda values: F.flatten(F.transform("_words", lambda w, i: F.transform(values(w, i), lambda v: F.struct(i.alias("word"), v.alias("value")))))
+    of_runs = found_in(lambda w, i: runs(w))
+    found = words.select("*", F.explode(F.when(F.col("_assigns"), F.concat(of_runs, found_in(assigned))).otherwise(of_runs)).alias("_f"))
     at = F.col("_f.word")
     own = F.call_function("substring_index", F.element_at("_words", at + 1), F.col("_f.value"), F.lit(1))
     before = F.concat_ws(" ", F.try_element_at("_words", F.when(at >= 2, at - 1)), F.try_element_at("_words", F.when(at >= 1, at)), own)

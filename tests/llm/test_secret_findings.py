@@ -16,7 +16,14 @@ def labelled(spark):
 def test_candidates_with_their_neighbours(spark):
     docs = spark.createDataFrame([(1, f' a b token = "{HEX}"\nend'), (2, None), (3, ""), (4, "longwordwithoutanydigits x"), (5, f"k={HEX};{HEX}")], "doc_id long, text string")
     rows = find_candidates(docs, ["doc_id"]).orderBy("doc_id").collect()
-    assert [(r.doc_id, r.word, r.before, r.value, r.after) for r in rows] == [(1, 4, 'token = "', HEX, "end"), (5, 0, "k=", HEX, ""), (5, 0, "k=", HEX, "")]
+    assert [(r.doc_id, r.word, r.before, r.value, r.after) for r in rows] == [(1, 4, 'token = "', HEX, "end"), (4, 0, "", "longwordwithoutanydigits", "x"), (5, 0, "k=", HEX, ""), (5, 0, "k=", HEX, "")]
+
+
+def test_candidates_without_digits_and_short_passwords(spark):
+    texts = ['password = "hunter!" and', "db_password: s3$cr!t", "PWD=ab!c;x=1", "Authorization: Bearer a.b.c", "key QwErTyUiOpAsDfGh end", "a short text: none"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.word, r.value) for r in find_candidates(docs, ["doc_id"]).collect()}
+    assert found == {(0, 2, "hunter!"), (1, 1, "s3$cr!t"), (2, 0, "ab!c"), (3, 1, "Bearer"), (3, 2, "a.b.c"), (4, 1, "QwErTyUiOpAsDfGh")}
 
 
 def test_forest_removes_false_positives(spark):
