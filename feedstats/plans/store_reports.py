@@ -14,6 +14,7 @@ from feedstats import schemas
 from feedstats.functions.timecols import floor_to_interval, lookback_start, to_instant, to_store_precision
 from feedstats.functions.text import extract_platform
 from feedstats.operators import classify, metrics, store, trends
+from feedstats.operators.components import connected_components
 from feedstats.session import prepare, run_folder
 from feedstats.sources import versioned
 from feedstats.sources.tables import read_table
@@ -264,3 +265,18 @@ def language_minute_series(spark: SparkSession, root: str) -> DataFrame:
     return stored.groupBy(floor_to_interval("created", 60).alias("minute"), "language").agg(
         F.count(F.lit(1)).alias("count")
     )
+
+
+def quote_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Conversations of stored posts joined by quotes, in either direction and over any number of steps.
+
+    Posts that quote the same missing post belong together; a missing post is
+    not counted itself. One row for each conversation of two posts or more,
+    named for its smallest post id.
+    """
+    prepare(spark)
+    posts = stored_posts(spark, root, ["quoted_status_id", "created"])
+    links = posts.where("quoted_status_id <> -1").select(F.col("tweet_id").alias("a"), F.col("quoted_status_id").alias("b"))
+    threads = posts.join(connected_components(links), F.col("tweet_id") == F.col("node")).groupBy("root")
+    found = threads.agg(F.min("tweet_id").alias("thread_id"), F.count(F.lit(1)).alias("posts"), F.min("created").alias("first_created"), F.max("created").alias("last_created"))
+    return found.where("posts >= 2").drop("root")

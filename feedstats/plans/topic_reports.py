@@ -16,11 +16,13 @@ from feedstats import schemas
 from feedstats.functions.timecols import floor_to_interval, to_store_precision
 from feedstats.operators import classify, fanout, feed_health, metrics
 from feedstats.operators.decode import decode_messages as decode
+from feedstats.operators.recovery import repair_messages
 from feedstats.operators.store import latest_by_key
 from feedstats.plans.store_reports import REPLAY_AS_OF, dashboard_rows
 from feedstats.session import checkpoint_root, prepare, run_folder
 from feedstats.sources import versioned
 from feedstats.sources.tables import read_table
+from feedstats.streaming import store_stream
 
 
 def decoded_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -249,3 +251,21 @@ def late_message_minutes(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("late_messages"),
         F.max("behind_micros").alias("max_behind_micros"),
     )
+
+
+def recover_rejects(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Repair messages that lack a usable post id or time, and store them.
+
+    ``target`` is the store that the topic was fanned out to; by default the
+    topic is stored in a new run folder first. Returns the repaired messages
+    with what was replaced in each.
+    """
+    prepare(spark)
+    messages = read_table(spark, root, "feed_messages")
+    if target is None:
+        target = run_folder(spark, "recover_rejects")
+        store_stream.write_store_batch(messages, 0, target)
+    repaired = versioned.publish(repair_messages(messages), target, "repaired")
+    repaired = spark.read.parquet(repaired)
+    store_stream.write_repaired(repaired, target)
+    return repaired.drop("value")
