@@ -22,6 +22,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -31,8 +32,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
+from feedstats.llm.pieces import PieceMemory, expand
 from feedstats.llm.storage import read_corpus_table
-from feedstats.llm.words import blocks
+from feedstats.llm.words import Words, blocks, split_words
 from feedstats.session import run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -41,8 +43,7 @@ BLOCK_IDS = 2_000_000
 MIN_PAIRS = 16
 PAIRS_A_TURN = 2048
 MIN_GAIN = 0.01
-MAX_PIECES = 500_000
-JOINED_PIECES = 256
+JOINED_PIECES = 32
 SYMBOLS = 1 << 16
 
 BLOCK_SCHEMA = "part int, block int, n_ids int, total long, doc_ids binary, lengths binary, firsts binary, rules binary, expanded binary, symbols binary"
@@ -56,76 +57,69 @@ _ARROW = pa.schema([
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece once.
 
-    Such a tokenizer splits a text before a single space, so the text can be
-    cut there and the pieces encoded apart. Only in longer runs of white space
-    would that change the ids; a text with such a run is encoded as a whole.
+    Such a tokenizer splits a text before a white-space character that stands
+    alone between two words, and between a letter and a punctuation mark, so
+    the text can be cut there and the pieces encoded apart. Longer runs of
+    white space stay inside a piece.
     """
 
-    OTHER_SPACES = "\t\r\v\f\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-    WIDE = ("  ", "\n ", " \n", *OTHER_SPACES)
-    SPACE = "\u0120"  # how byte-level vocabularies write a space
+    # How byte-level vocabularies write a space and the control characters \t to \r.
+    WHITE = "\u0120\u0109\u010a\u010b\u010c\u010d"
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.n_ids = self.tokenizer.get_vocab_size()
         if self.n_ids >= SYMBOLS - PAIRS_A_TURN:
             raise ValueError(f"{path}: the ids must leave room for new symbols below {SYMBOLS}")
-        self.spaced = np.zeros(self.n_ids, dtype=bool)  # ids of tokens that begin with a space
-        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == self.SPACE]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.empty(0, dtype=np.uint16)
-        self.begins, self.sizes = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces. Those with one space, at their front, go through the tokenizer many at a time: each begins at a spaced token."""
-        words = np.fromiter((p.rfind(" ") == 0 and not p[-1].isspace() for p in pieces), bool, len(pieces))
-        joined, apart = list(itertools.compress(pieces, words)), list(itertools.compress(pieces, ~words))
-        runs = ["".join(joined[i:i + JOINED_PIECES]) for i in range(0, len(joined), JOINED_PIECES)]
+        self.spaced = np.zeros(self.n_ids, dtype=bool)  # ids of tokens that begin with white space
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token[0] in self.WHITE]] = True
+        self.wide = np.zeros(256, dtype=bool)  # first bytes of white space beyond ASCII's usual six
+        self.wide[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
+        self.letter, self.mark = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+        self.letter[list(string.ascii_letters.encode())] = True
+        self.mark[list(b".,;:!?)#$*")] = True
+        self.memory = PieceMemory(np.uint16)
+
+    def _learn(self, text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new pieces, whose bytes lie in a row in ``text``, and how many each has.
+
+        Pieces with white space at their front only go through the tokenizer
+        many at a time: each begins at a token that begins with white space.
+        """
+        begins = np.cumsum(sizes) - sizes
+        white = (text == 0x20) | ((text >= 0x09) & (text <= 0x0D))
+        words = white[begins] & (np.add.reduceat(white, begins, dtype=np.int64) == 1) & (sizes > 1)
+        joined = expand(np.flatnonzero(words), begins, sizes, text).tobytes()
+        cuts = np.append(0, np.cumsum(sizes[words]))
+        cuts = np.append(cuts[:-1:JOINED_PIECES], cuts[-1]).tolist()
+        runs = [joined[a:b].decode() for a, b in itertools.pairwise(cuts)]
+        apart = [text[a:a + n].tobytes().decode() for a, n in zip(begins[~words].tolist(), sizes[~words].tolist())]
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(runs + apart, add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint16, lengths.sum())
         end = lengths[:len(runs)].sum()
-        begins, sizes = np.empty(len(pieces), dtype=np.int64), np.empty(len(pieces), dtype=np.int64)
-        begins[words] = np.flatnonzero(self.spaced[ids[:end]])
-        sizes[words] = np.diff(begins[words], append=end)
-        sizes[~words] = lengths[len(runs):]
-        begins[~words] = end + np.cumsum(sizes[~words]) - sizes[~words]
-        self.begins = np.concatenate([self.begins, begins + len(self.ids)])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, ids])
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text."""
-        if len(self.known) > MAX_PIECES:
-            self._forget()
-        known, fresh, rows = self.known, [], []
-        for text in texts:
-            if any(space in text for space in self.WIDE):
-                pieces = [text]
-            else:
-                head, *rest = text.split(" ")
-                pieces = [head, *[" " + word for word in rest]]
-            row = list(map(known.get, pieces))
-            if None in row:
-                for i, at in enumerate(row):
-                    if at is None:
-                        row[i] = known.setdefault(pieces[i], len(known))
-                        if row[i] == len(self.sizes) + len(fresh):
-                            fresh.append(pieces[i])
-            rows.append(row)
-        if fresh:
-            self._learn(fresh)
-        return [expand(np.array(row, dtype=np.int64), self.begins, self.sizes, self.ids) for row in rows]
-
-
-def expand(symbols: np.ndarray, begins: np.ndarray, sizes: np.ndarray, flat: np.ndarray) -> np.ndarray:
-    """Put ``flat[begins[s]:begins[s] + sizes[s]]`` for each ``s`` of ``symbols`` in a row."""
-    size = sizes[symbols]
-    ends = np.cumsum(size)
-    return flat[np.repeat(begins[symbols] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+        first, held = np.empty(len(sizes), dtype=np.int64), np.empty(len(sizes), dtype=np.int64)
+        first[words] = np.flatnonzero(self.spaced[ids[:end]])
+        held[words] = np.diff(first[words], append=end)
+        held[~words] = lengths[len(runs):]
+        first[~words] = end + np.cumsum(held[~words]) - held[~words]
+        return expand(np.arange(len(sizes)), first, held, ids), held
+
+    def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
+        """Ids of each text, given in UTF-8; a null text has none."""
+        words = split_words(texts)
+        sizes = np.fromiter((len(t or b"") for t in texts), np.int64, len(texts))
+        ends = np.cumsum(sizes + 1)
+        text_of = words.text_of
+        alone = (words.start[1:] - words.end[:-1] == 1) & (text_of[1:] == text_of[:-1]) & ~self.wide[words.buf[words.start[1:]]]
+        marks = np.flatnonzero(self.letter[words.buf[:-1]] & self.mark[words.buf[1:]]) + 1
+        begin = np.sort(np.concatenate([(ends - sizes)[sizes > 0], words.start[1:][alone] - 1, marks]))
+        owner = np.searchsorted(ends, begin)
+        end = np.minimum(np.append(begin[1:], len(words.buf)), ends[owner])
+        pieces = Words(words.buf, begin, end, np.searchsorted(owner, np.arange(len(texts) + 1)))
+        learn = lambda new: self._learn(expand(new, begin, end - begin, words.buf), (end - begin)[new])
+        ids, held = self.memory.encode(pieces.hashes(), learn)
+        return np.split(ids, np.append(0, np.cumsum(held))[pieces.first[1:-1]])
 
 
 def _frequent_pairs(symbols: np.ndarray, last: np.ndarray, most: int) -> np.ndarray:
@@ -232,7 +226,7 @@ def write_token_blocks(docs: DataFrame, tokenizer: str, folder: str) -> DataFram
         row = lambda: pa.RecordBatch.from_pylist([write_block(part, block, doc_ids, ids, encoder.n_ids)], schema=_ARROW)
         for batch, texts in blocks(batches, "text"):
             doc_ids += batch.column(0).to_pylist()
-            fresh = [np.append(i, np.uint16(END_ID)) for i in encoder.encode([(t or b"").decode() for t in texts])]
+            fresh = [np.append(i, np.uint16(END_ID)) for i in encoder.encode(texts)]
             ids += fresh
             held += sum(map(len, fresh))
             if held >= BLOCK_IDS:

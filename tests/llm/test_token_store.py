@@ -41,7 +41,7 @@ def test_white_space_never_changes_the_ids(seed):
     rng = random.Random(seed)
     texts = ["".join(rng.choice(["a", "be", "1", ".", " ", " ", "\n", "\t", " ", "é"]) for _ in range(30)) for _ in range(200)]
     tokenizer = Tokenizer.from_file(PATH)
-    assert [i.tolist() for i in token_store.PieceEncoder(PATH).encode(texts)] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [i.tolist() for i in token_store.PieceEncoder(PATH).encode([t.encode() for t in texts])] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_pieces_encoded_together_keep_their_ids():
@@ -50,7 +50,7 @@ def test_pieces_encoded_together_keep_their_ids():
     texts = [" ".join("".join(rng.choices(parts, k=rng.randint(1, 5))).strip("\n") for _ in range(9)) + rng.choice(["", " ", "\n"]) for _ in range(800)]
     encoder, tokenizer = token_store.PieceEncoder(PATH), Tokenizer.from_file(PATH)
     for some in (texts[:400], texts[300:]):
-        assert [i.tolist() for i in encoder.encode(some)] == [e.ids for e in tokenizer.encode_batch(some, add_special_tokens=False)]
+        assert [i.tolist() for i in encoder.encode([t.encode() for t in some])] == [e.ids for e in tokenizer.encode_batch(some, add_special_tokens=False)]
 
 
 def test_blocks_shrink_and_open_at_any_document():
