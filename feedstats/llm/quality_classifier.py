@@ -27,6 +27,7 @@ from feedstats.llm.words import blocks, mix, split_words
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 GROUP_ROWS = 4000
+MAX_LABELS = 200_000
 EPOCHS = 8
 PENALTY = 0.1
 THRESHOLD = 0.3
@@ -147,16 +148,31 @@ def held_out(doc_id: Column, parts: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == 0, F.lit(False))
 
 
-def classify_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
+def choose_labels(labels: DataFrame, most: int) -> DataFrame:
+    """All rows of ``labels``, or ``most`` of them, chosen by a hash of ``doc_id`` over the whole table.
+
+    Each task passes on only rows from a share of the hash's range that holds
+    one to two times ``most`` rows.
+    """
+    parts = max(labels.count() // most, 1)
+    draw = F.xxhash64("doc_id", F.lit("label"))
+    return labels.where(F.pmod(draw, F.lit(parts)) == 0).orderBy(draw).limit(most)
+
+
+def classify_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
     """``doc_id, held_out, score, predicted`` of every document, learnt from ``labels`` (``doc_id, quality``).
 
+    The model learns from up to ``max_labels`` labels, few enough to send to
+    every task, so that the texts stay where they are.
+
     Only the texts are looked at, and labels of held-out documents are not
     used. A null or empty text has no features and gets the model's bias as
     its score; without any labels all scores are one half. Repeated rows are
     scored one by one.
     """
-    labels = labels.where(~held_out(F.col("doc_id"), 5)).select("doc_id", F.col("quality").alias("label"))
-    ratio, weights = learn_quality(spark, docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = labels.where(~held_out(F.col("doc_id"), 5)).select("doc_id", F.col("quality").alias("label")).where("label in (0, 1)")
+    labels = choose_labels(labels, max_labels)
+    ratio, weights = learn_quality(spark, docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
     return score_texts(docs, ratio, weights).select("doc_id", held_out(F.col("doc_id"), 5).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 

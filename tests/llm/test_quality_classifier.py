@@ -1,6 +1,6 @@
 """The quality classifier on held-out labels and odd rows."""
 
-from feedstats.llm.quality_classifier import classify_document_table, classify_documents
+from feedstats.llm.quality_classifier import choose_labels, classify_document_table, classify_documents
 from feedstats.llm.storage import read_corpus_table
 
 
@@ -18,3 +18,11 @@ def test_odd_rows(spark):
     assert classify_documents(spark, docs, labels).count() == 6
     assert {r.score for r in classify_documents(spark, docs, labels.limit(0)).collect()} == {0.5}
     assert classify_documents(spark, docs.limit(0), labels).count() == 0
+
+
+def test_labels_are_chosen_evenly_up_to_the_limit(spark):
+    labels = spark.range(10_000).selectExpr("id as doc_id", "cast(id % 2 as int) as label")
+    chosen = choose_labels(labels, 3000).toPandas()
+    assert len(chosen) == chosen.doc_id.nunique() == 3000
+    assert 0.45 < chosen.label.mean() < 0.55 and 4500 < chosen.doc_id.mean() < 5500
+    assert choose_labels(labels, 20_000).count() == 10_000
