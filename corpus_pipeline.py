@@ -13,7 +13,7 @@ from feedstats.llm.decontaminate import drop_contaminated
 from feedstats.llm.mixing import mix, plan_mix
 from feedstats.llm.near_duplicates import drop_near_duplicates
 from feedstats.llm.quality_rules import keep_good_documents
-from feedstats.llm.storage import RunTables, read_corpus_table
+from feedstats.llm.storage import RunTables, read_corpus_table, stored_place
 from feedstats.llm.token_store import store_tokens
 
 
@@ -33,13 +33,17 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat documents so that the sources reach their tempered weights; every document stays."""
-    return mix(docs, plan_mix(spark, docs)).select(docs.columns)
+    """Repeat documents so that the sources reach their tempered weights; every document stays.
+
+    The rows are put in the order of the mix.
+    """
+    place = "reading.place"
+    return mix(docs, plan_mix(spark, docs)).repartitionByRange(place).sortWithinPartitions(place).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Write the documents' token ids and list what was written."""
-    return store_tokens(spark, docs)
+    """Write the documents' token ids in the order in which ``docs`` is stored, and list what was written."""
+    return store_tokens(spark, docs, order=stored_place())
 
 
 STAGES = [

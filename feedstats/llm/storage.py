@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from feedstats.session import run_folder
 
@@ -27,3 +27,12 @@ class RunTables:
 def read_corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` (``documents``, ``benchmark``, ``labels``, ``conversations``) under the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def stored_place() -> Column:
+    """Where a row lies in the Parquet files that a table was read from.
+
+    Spark numbers the files of a table as it writes them, so rows that were
+    written in order of some value come back in that order.
+    """
+    return F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index"))

@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from feedstats.llm.pieces import PieceMemory, expand
@@ -211,13 +211,14 @@ def _encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def write_token_blocks(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame:
+def write_token_blocks(docs: DataFrame, tokenizer: str, folder: str, order: Column | None = None) -> DataFrame:
     """Encode all documents, write their blocks to ``folder``, a new folder, and return the table read back.
 
     ``tokenizer`` is the path of a tokenizer file, at the same place on every
     machine. Each document ends with ``END_ID``; a null or empty text is that id
     alone. Rows that repeat a ``doc_id`` stay, side by side; null ids come
-    first and are written as -1. Other columns are not read.
+    first and are written as -1. With ``order``, documents are written in
+    ascending order of that column instead. Other columns are not read.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,8 +236,9 @@ def write_token_blocks(docs: DataFrame, tokenizer: str, folder: str) -> DataFram
         if ids:
             yield row()
 
-    ordered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
+    ordered = docs.select(doc_id.alias("doc_id"), F.col("text").cast("binary").alias("text"), (doc_id if order is None else order).alias("at"))
+    ordered = ordered.repartitionByRange("at").sortWithinPartitions("at").select("doc_id", "text")
     ordered.mapInArrow(write, BLOCK_SCHEMA).write.parquet(folder)
     return docs.sparkSession.read.schema(BLOCK_SCHEMA).parquet(folder)
 
@@ -270,7 +272,7 @@ def store_document_tokens(spark: SparkSession, root: str, tokenizer: str | None
     return store_tokens(spark, read_corpus_table(spark, root, "documents"), tokenizer)
 
 
-def store_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def store_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None, order: Column | None = None) -> DataFrame:
     """Write the ids of ``docs`` to a new folder of the run and decode them again."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return read_token_blocks(write_token_blocks(docs, path, f"{run_folder(spark, 'tokens')}/blocks"))
+    return read_token_blocks(write_token_blocks(docs, path, f"{run_folder(spark, 'tokens')}/blocks", order))
