@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from feedstats.session import run_folder
 
 
-def _writer(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that writes a step's rows to a new table of this run and reads them back."""
-    spark = links.sparkSession
-    folder, number = run_folder(spark, "components"), itertools.count()
+def step_tables(df: DataFrame, job: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that writes a step's rows to a new table of this run of ``job`` and reads them back."""
+    spark = df.sparkSession
+    folder, number = run_folder(spark, job), itertools.count()
 
     def keep(rows: DataFrame) -> DataFrame:
         path = f"{folder}/{next(number)}"
@@ -43,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     with itself and nulls join nothing. Each step is written to the shared
     checkpoint folder, so a lost executor costs one step only.
     """
-    keep = _writer(links)
+    keep = step_tables(links, "components")
     links = keep(links.select("a", "b").where("a <> b").distinct())
     members = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().select("node", F.col("node").alias("root"))
     while not links.isEmpty():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedstats import schemas
 from feedstats.functions.codec import decode_fields
 from feedstats.functions.timecols import floor_to_interval, to_store_precision
-from feedstats.operators import classify, feed_health, keywords, language_id, metrics
+from feedstats.operators import classify, feed_health, influence, keywords, language_id, metrics
 from feedstats.operators.decode import rename_columns
 from feedstats.operators.flatten import batch_start, flatten_statuses as flatten, to_messages
 from feedstats.operators.ordered import row_number_within
@@ -130,3 +130,9 @@ def term_share(spark: SparkSession, root: str) -> DataFrame:
     return per_term.join(per_hour, "hour").select(
         "hour", "term_id", "statuses", (tenths.cast("double") / F.lit(10.0)).alias("pct")
     )
+
+
+def influential_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts scored by the replies they attract; a reply weighs more from an account that attracts replies itself."""
+    prepare(spark)
+    return influence.influence(*influence.reply_links(statuses(spark, root)))
