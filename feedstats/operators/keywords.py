@@ -7,9 +7,10 @@ a split word does not match, and a leading ``#`` or surrounding white space
 in a term changes nothing. Accents are kept. A term without tokens matches
 nothing, and inactive terms are ignored.
 
-The terms reach the statuses as the one value of a subquery: a map from phrase
-to term ids. Each status is checked where it is read, with no shuffle, for a
-list of any length, in batch and in streams alike.
+The terms reach the statuses as the one value of a subquery: phrases with their
+term ids, in buckets by the phrase's hash. Each status is checked where it is
+read, with no shuffle, in batch and in streams alike, and each run of its tokens
+is compared with the phrases of one bucket only.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ _TERMS = "_terms"
 _TOKENS = "_tokens"
 _FOUND = "_found"
 
+BUCKETS = 1 << 14
+
 
 def term_phrases(terms: DataFrame) -> DataFrame:
     """Active terms as ``term_id``, ``phrase`` (tokens joined by a space) and ``n``."""
@@ -35,12 +38,18 @@ def term_phrases(terms: DataFrame) -> DataFrame:
     )
 
 
+def _bucket(phrase: Column) -> Column:
+    return F.pmod(F.xxhash64(phrase), F.lit(BUCKETS)).cast("int")
+
+
 def term_lookup(terms: DataFrame) -> DataFrame:
-    """The active terms as one row with one struct: ``ids`` (phrase -> term ids)
-    and ``sizes`` (the phrases' numbers of tokens)."""
+    """The active terms as one row with one struct: ``buckets`` (an array of
+    arrays of ``phrase, ids``) and ``sizes`` (the phrases' numbers of tokens)."""
     phrases = term_phrases(terms).groupBy("phrase", "n").agg(F.collect_set("term_id").alias("ids"))
-    ids = F.map_from_entries(F.collect_list(F.struct("phrase", "ids")))
-    return phrases.agg(F.struct(ids.alias("ids"), F.collect_set("n").alias("sizes")).alias("lookup"))
+    filled = phrases.groupBy(_bucket(F.col("phrase")).alias("bucket")).agg(F.collect_list(F.struct("phrase", "ids")).alias("held"), F.collect_set("n").alias("sizes"))
+    every = terms.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(filled, "bucket", "left")
+    buckets = F.array_sort(F.collect_list(F.struct("bucket", "held")))["held"]
+    return every.agg(F.struct(buckets.alias("buckets"), F.array_distinct(F.flatten(F.collect_list("sizes"))).alias("sizes")).alias("lookup"))
 
 
 def ngrams(tok: Column, n: Column) -> Column:
@@ -59,6 +68,10 @@ def track_keywords(statuses: DataFrame, terms: DataFrame, text_col: str = "text"
     """The statuses mentioning an active term, each with its ascending ``term_ids``."""
     cut = statuses.select("*", term_lookup(terms).scalar().alias(_TERMS), _once(tokens(text_col)).alias(_TOKENS))
     grams = F.flatten(F.transform(F.col(_TERMS)["sizes"], lambda n: ngrams(F.col(_TOKENS), n)))
-    found = cut.select("*", _once(F.array_intersect(grams, F.map_keys(F.col(_TERMS)["ids"]))).alias(_FOUND))
-    ids = F.flatten(F.transform(_FOUND, lambda phrase: F.element_at(F.col(_TERMS)["ids"], phrase)))
-    return found.filter(F.size(_FOUND) > 0).select(*statuses.columns, F.array_sort(ids).alias("term_ids"))
+
+    def ids_of(gram: Column) -> Column:
+        held = F.filter(F.get(F.col(_TERMS)["buckets"], _bucket(gram)), lambda entry: entry["phrase"] == gram)
+        return F.coalesce(F.get(held, F.lit(0))["ids"], F.array().cast("array<bigint>"))
+
+    found = cut.select("*", _once(F.array_distinct(F.flatten(F.transform(grams, ids_of)))).alias(_FOUND))
+    return found.filter(F.size(_FOUND) > 0).select(*statuses.columns, F.array_sort(_FOUND).alias("term_ids"))
