@@ -20,7 +20,10 @@ from feedstats import schemas
 WIRE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # A date and a time of day, with optional seconds, fraction and offset.
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+
+# Field of the object that is put after a value to see where the value ends.
+END_MARK = "end-of-value-7f3a"
 
 DECODE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ENCODE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": WIRE_TIMESTAMP_FORMAT}
@@ -35,18 +38,20 @@ def decode_value(value: Column | str) -> Column:
 def decode_fields(messages: DataFrame, keep: list[str]) -> DataFrame:
     """The columns ``keep`` and the wire fields of each message's ``value``.
 
-    The value is parsed as the only element of an array, so text after the
-    object makes it invalid. The record is expanded by a generator: a filter on
+    The value is parsed as the first of two elements of an array, and the second
+    one must be found as it was put there: text after the object, closing
+    brackets included, makes the value invalid. The record is expanded by a generator: a filter on
     a field then stays above the parse in the plan and does not repeat it.
     """
     texts = T.StructType([T.StructField(f.name, T.StringType() if f.name == "created" else f.dataType) for f in schemas.WIRE])
-    parsed = F.from_json(F.concat(F.lit("["), decode_value("value"), F.lit("]")), T.ArrayType(texts), DECODE_OPTIONS)
+    texts = texts.add(END_MARK, T.BooleanType())
+    parsed = F.from_json(F.concat(F.lit("["), decode_value("value"), F.lit(f',{{"{END_MARK}":true}}]')), T.ArrayType(texts), DECODE_OPTIONS)
 
     def record(values: Column) -> Column:
         only = F.get(values, F.lit(0))
         fields = {f.name: only[f.name] for f in schemas.WIRE}
         fields["created"] = F.when(fields["created"].rlike(ISO_DATE_TIME), fields["created"].try_cast("timestamp"))
-        return F.when(F.size(values) == 1, F.struct(*(c.alias(name) for name, c in fields.items())))
+        return F.when((F.size(values) == 2) & F.get(values, F.lit(1))[END_MARK], F.struct(*(c.alias(name) for name, c in fields.items())))
 
     return messages.select(*keep, F.inline(F.transform(F.array(parsed), record)))
 

@@ -2,8 +2,8 @@
 otherwise.
 
 Messages are ``key`` and ``value`` strings plus ``seq``, the position that
-decides which of two deliveries is later (the Kafka offset, or a column
-carried beside the message in the file transport). Both transports are
+decides which of two deliveries is later (from Kafka, the time of the message
+and its offset; in the file transport, a column beside the message). Both transports are
 written by Spark's own sinks: the Kafka sink with ``acks=all``, or the file
 sink, whose commit log makes a restarted stream write each batch exactly once.
 A whole-log backfill replaces the topic folder's content as a new version.
@@ -82,8 +82,7 @@ def read_kafka(
 ) -> DataFrame:
     """Subscribe to a Kafka topic from the earliest offset, tolerating lost offsets.
 
-    Gives the ``feed_messages`` shape: ``seq`` is the offset, which orders the
-    deliveries of one partition.
+    Gives the ``feed_messages`` shape (see ``from_kafka``).
     """
     reader = (
         spark.readStream.format("kafka")
@@ -94,9 +93,18 @@ def read_kafka(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(int(max_offsets_per_trigger)))
-    raw = reader.load()
-    return raw.select(
-        F.col("offset").alias("seq"),
+    return from_kafka(reader.load())
+
+
+def from_kafka(rows: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source in the ``feed_messages`` shape.
+
+    Offsets only order the messages of one partition. ``seq`` therefore begins
+    with the message's time in milliseconds, and ends with the last 20 bits of
+    its offset, which order the messages of one millisecond.
+    """
+    return rows.select(
+        F.shiftleft(F.unix_millis("timestamp"), 20).bitwiseOR(F.col("offset") % (1 << 20)).alias("seq"),
         "topic",
         "partition",
         "offset",

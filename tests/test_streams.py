@@ -3,11 +3,13 @@ replays, the watermark and moving post counts."""
 
 import datetime as dt
 import os
+import tempfile
 
 
 from feedstats import schemas
 from feedstats.operators import metrics
 from feedstats.plans.store_reports import dashboard_rows
+from feedstats.sources import topic
 from feedstats.streaming import live, store_stream, watermark
 from feedstats.streaming.runner import run_to_end
 
@@ -257,3 +259,19 @@ def test_topic_reader_bounds_micro_batches(spark, scratch):
     q = run_to_end(store_stream.run_fanout(topic.read_topic(spark, src, max_per_trigger=1), store, ck, trigger_seconds=None))
     assert [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] == [3, 3, 2]
     assert store_stream.read_posts(spark, store).count() == 6
+
+
+def test_kafka_deliveries_are_ordered_across_partitions(spark):
+    at = lambda second: dt.datetime(2024, 5, 6, 1, 0, second)
+    rows = [  # made up: the later delivery has the smaller offset, then an equal one
+        ("posts", 0, 900, b"5", b'{"tweetId":5,"language":"en"}', at(1)),
+        ("posts", 1, 20, b"5", b'{"tweetId":5,"language":"de"}', at(2)),
+        ("posts", 0, 30, b"6", b'{"tweetId":6,"language":"fr"}', at(4)),
+        ("posts", 1, 30, b"6", b'{"tweetId":6,"language":"es"}', at(3)),
+        ("posts", 1, 31, b"7", b'{"tweetId":7,"language":"it"}', at(4)),
+        ("posts", 1, 32, b"7", b'{"tweetId":7,"language":"pt"}', at(4)),
+    ]
+    raw = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store_stream.write_store_batch(topic.from_kafka(raw), 0, store)
+    assert {(r.tweet_id, r.language) for r in store_stream.read_posts(spark, store).collect()} == {(5, "de"), (6, "fr"), (7, "pt")}
