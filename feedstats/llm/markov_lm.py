@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from feedstats.llm.storage import RunTables, read_corpus_table
 from feedstats.llm.words import blocks, mix, split_words
@@ -39,7 +39,7 @@ _END_WORD = np.uint64(0x5DEECE66D)
 _LOWER_BYTE = np.arange(256, dtype=np.uint8)
 _LOWER_BYTE[ord("A"):ord("Z") + 1] += 32
 
-CHUNK_SCHEMA = "chunk long, doc_ids binary, training binary, first binary, tokens binary, words array<long>, forms array<int>, counts array<long>"
+CHUNK_SCHEMA = "chunk long, doc_ids binary, training binary, first binary, tokens binary, words array<long>, forms binary, counts array<long>"
 SYMBOL_SCHEMA = "doc_ids binary, training binary, first binary, symbols binary, n_known binary, base binary, spelled binary"
 
 
@@ -66,7 +66,7 @@ def write_chunks(docs: DataFrame, training: Column, tables: RunTables) -> DataFr
             first = np.concatenate([[0], np.cumsum(sizes)])
             return pa.RecordBatch.from_pydict({
                 "chunk": [part + number], "doc_ids": [ids.tobytes()], "training": [train.tobytes()], "first": [first.astype(np.int64).tobytes()],
-                "tokens": [tokens.astype(np.int32).tobytes()], "words": pa.array([words.view(np.int64)]), "forms": pa.array([forms[place].astype(np.int32)]), "counts": pa.array([counts]),
+                "tokens": [tokens.astype(np.int32).tobytes()], "words": pa.array([words.view(np.int64)]), "forms": [forms[place].tobytes()], "counts": pa.array([counts]),
             })
 
         number = 0
@@ -85,21 +85,18 @@ def write_chunks(docs: DataFrame, training: Column, tables: RunTables) -> DataFr
     return tables.keep(rows.mapInArrow(write, CHUNK_SCHEMA), "chunks")
 
 
-def _entries(chunks: DataFrame) -> DataFrame:
-    """The words of each chunk, one row each: ``chunk, at`` (place in the chunk's list) ``, words, forms, counts``."""
-    return chunks.select("chunk", F.posexplode(F.arrays_zip("words", "forms", "counts")).alias("at", "w")).select("chunk", "at", "w.*")
-
-
 def count_words(chunks: DataFrame, tables: RunTables) -> DataFrame:
-    """Every word of the corpus with its form and its count in training texts: ``words, forms, n``."""
-    return tables.keep(_entries(chunks).groupBy("words", "forms").agg(F.sum("counts").alias("n")), "words")
+    """The training count over all chunks of each of a chunk's words: ``chunk, totals``, in the order of ``words``.
 
-
-def add_totals(chunks: DataFrame, counted: DataFrame) -> DataFrame:
-    """The chunks with ``totals``: each word's count over all chunks, in the order of ``words``."""
-    totals = _entries(chunks).select("chunk", "at", "words").join(counted.select("words", "n"), "words")
-    totals = totals.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("at", "n"))).alias("e"))
-    return chunks.join(totals.select("chunk", F.col("e.n").alias("totals")), "chunk")
+    Of the chunks that hold a word, one has its count as it is and the others
+    have it negated, so that distinct words can be counted.
+    """
+    entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select("chunk", "at", "w.words", "w.counts")
+    same = Window.partitionBy("words")
+    total = F.sum("counts").over(same)
+    sign = F.when(F.row_number().over(same.orderBy("chunk")) == 1, 1).otherwise(-1)
+    totals = entries.select("chunk", F.struct("at", (total * sign).alias("n")).alias("e"))
+    return tables.keep(totals.groupBy("chunk").agg(F.array_sort(F.collect_list("e")).alias("e")).select("chunk", F.col("e.n").alias("totals")), "totals")
 
 
 @dataclass
@@ -117,28 +114,42 @@ class Lexicon:
         return FORMS + len(self.frequent)
 
 
-def build_lexicon(counted: DataFrame) -> Lexicon:
-    """From the counts of all words; only the sums of the forms and the frequent words come to the driver."""
-    known = counted.where("n > 0")
-    tokens = known.agg(F.sum("n")).first()[0] or 0
-    own = F.col("n") >= F.lit(max(tokens / FREQUENT, 1))
-    frequent = np.sort(known.where(own).select("words").toPandas().words.to_numpy(dtype=np.int64))
-    forms = known.where(~own).groupBy("forms").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toPandas()
-    sums = np.zeros((2, FORMS), dtype=np.int64)
-    sums[:, forms.forms.to_numpy(dtype=np.int64)] = forms.n, forms.distinct
-    return Lexicon(int(tokens), int(sums[1].sum()) + len(frequent), frequent, *sums)
+def build_lexicon(chunks: DataFrame, counted: DataFrame) -> Lexicon:
+    """From the chunks, and the chunks with their ``totals``; only sums of fixed size and the frequent words come to the driver."""
+    tokens = chunks.select(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).agg(F.sum("n")).first()[0] or 0
+    least = max(tokens / FREQUENT, 1)
 
-
-def to_symbols(chunks: DataFrame, lexicon: Lexicon, tables: RunTables) -> DataFrame:
-    """Chunks with ``totals`` as symbols, with what each document's words add to its scores, by ``SYMBOL_SCHEMA``."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, frequent = np.zeros((2, FORMS), dtype=np.int64), []
+        for batch in batches:
+            for i in range(batch.num_rows):
+                words, totals, forms = batch.column(0)[i].values.to_numpy(), batch.column(1)[i].values.to_numpy(), np.frombuffer(batch.column(2)[i].as_py(), np.uint16)
+                own = totals > 0
+                frequent.append(words[own & (totals >= least)])
+                rare = own & (totals < least)
+                sums[0] += np.bincount(forms[rare], totals[rare], FORMS).astype(np.int64)
+                sums[1] += np.bincount(forms[rare], minlength=FORMS)
+        words = np.concatenate([*frequent, np.empty(0, np.int64)])
+        key = np.concatenate([np.arange(2 * FORMS), words])
+        yield pa.RecordBatch.from_pydict({"word": np.repeat([False, True], [2 * FORMS, len(words)]), "key": key.astype(np.int64), "n": np.concatenate([sums.ravel(), np.ones(len(words), np.int64)])})
+
+    rows = counted.select("words", "totals", "forms").mapInArrow(tally, "word boolean, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n")).toPandas()
+    sums = np.zeros(2 * FORMS, dtype=np.int64)
+    forms = rows[~rows.word.astype(bool)]
+    sums[forms.key.to_numpy(dtype=np.int64)] = forms.n
+    frequent = np.sort(rows.key[rows.word.astype(bool)].to_numpy(dtype=np.int64))
+    return Lexicon(int(tokens), int(sums[FORMS:].sum()) + len(frequent), frequent, sums[:FORMS], sums[FORMS:])
+
+
+def to_symbols(counted: DataFrame, lexicon: Lexicon, tables: RunTables) -> DataFrame:
+    """Chunks as symbols, with what each document's words add to its scores, by ``SYMBOL_SCHEMA``."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
-                words, totals = row["words"].values.to_numpy(), row["totals"].values.to_numpy()
-                forms = row["forms"].values.to_numpy()
-                tokens, first = np.frombuffer(row["tokens"].as_py(), np.int32), np.frombuffer(row["first"].as_py(), np.int64)
+                words, totals = row["words"].values.to_numpy(), np.abs(row["totals"].values.to_numpy())
+                forms, tokens, first = (np.frombuffer(row[n].as_py(), t) for n, t in (("forms", np.uint16), ("tokens", np.int32), ("first", np.int64)))
                 place = np.searchsorted(lexicon.frequent, words)
                 own = np.isin(words, lexicon.frequent)
                 symbol = np.where(own, FORMS + place, forms).astype(np.uint16)
@@ -150,7 +161,7 @@ def to_symbols(chunks: DataFrame, lexicon: Lexicon, tables: RunTables) -> DataFr
                     "n_known": [add((totals > 0).astype(np.int64))], "base": [add(base)], "spelled": [add(np.where(own, 0.0, spelled))],
                 })
 
-    return tables.keep(chunks.select("doc_ids", "training", "first", "tokens", "words", "forms", "totals").mapInArrow(convert, SYMBOL_SCHEMA), "symbols")
+    return tables.keep(counted.select("doc_ids", "training", "first", "tokens", "words", "forms", "totals").mapInArrow(convert, SYMBOL_SCHEMA), "symbols")
 
 
 @dataclass
@@ -267,9 +278,9 @@ def score_documents(spark: SparkSession, docs: DataFrame, parts: int = 10) -> Da
     tables = RunTables(spark, "markov-lm")
     training = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts != 0, F.lit(True))
     chunks = write_chunks(docs, training, tables)
-    counted = count_words(chunks, tables)
-    lexicon = build_lexicon(counted)
-    stored = to_symbols(add_totals(chunks, counted), lexicon, tables)
+    counted = chunks.join(count_words(chunks, tables), "chunk")
+    lexicon = build_lexicon(chunks, counted)
+    stored = to_symbols(counted, lexicon, tables)
     model = train(stored, lexicon)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
