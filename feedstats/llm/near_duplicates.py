@@ -12,21 +12,21 @@ How pairs are found without comparing everyone in a long list:
 2. Each document of a list is compared with the list's hub only, and confirmed
    links are joined to components. A group of near copies is one component
    after this, however large it is.
-3. Lists that still hold several components are opened again: every document
-   in one is compared with up to ``HUBS`` documents of the list, those first
-   that have the fewest values of their own, as the source of many edited copies
-   has. A list of up to ``HUBS`` documents is thus compared in full.
+3. Lists that still hold several components name the documents that may miss a
+   link. Their full sets are listed by their rarest shingles only: as many as it
+   takes for two similar sets to meet in one. What many documents share, such as
+   a licence or a template, is then in no list, and no similar pair is missed.
 """
 
 from __future__ import annotations
 
 import hashlib
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedstats.llm.components import connected_components
 from feedstats.llm.storage import RunTables, read_corpus_table
@@ -41,13 +41,8 @@ LISTED = 16
 LEAST_SHARED = 0.2
 # Lists up to this length hold few documents.
 FEW = 12
-HUBS = 128
-SLICE = 512
-PAIRS_AT_ONCE = 4096
-# Shingles are ordered by how many fall into the same one of so many classes by hash.
+# Values are ordered by how many fall into the same one of so many classes by hash.
 CLASSES = 1 << 18
-# Set sizes within a band differ by 5 %.
-BANDS = 20
 
 
 def shingle_sets(texts: list[bytes | None], size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -160,36 +155,23 @@ def _find_links(lists: DataFrame, nodes: DataFrame, docs: DataFrame, tables: Run
     links = tables.keep(_confirm(likely, sets, similarity), "links-hubs")
 
     roots = connected_components(links, tables, "groups")
-    placed = tables.keep(lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
+    placed = tables.keep(lists.select("value", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
     mixed = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("value")
-    still = tables.keep(placed.join(mixed, "value").join(sketches, "node"), "mixed")
-    entry = F.collect_list(F.struct("node", "root", "sketch"))
-    central = still.withColumn("rank", F.row_number().over(Window.partitionBy("value").orderBy("own", F.xxhash64("node"), "node"))).where(F.col("rank") <= HUBS)
-    slices = still.groupBy("value", F.pmod(F.xxhash64("node"), F.ceil(F.col("length") / SLICE)).alias("slice")).agg(entry.alias("members"))
-    blocks_of_pairs = slices.join(central.groupBy("value").agg(entry.alias("hubs")), "value").select("members", "hubs")
-    overlapping = _overlapping(_least_estimate(similarity, k), k)
-    pairs = tables.keep(blocks_of_pairs.mapInArrow(overlapping, "a long, b long").distinct(), "pairs-mixed")
-    links = links.union(tables.keep(_confirm(pairs, sets, similarity), "links-mixed"))
-
-    long = lists.where(F.col("length") > HUBS)
-    if long.isEmpty():
-        return links
-    roots = connected_components(links, tables, "groups-mixed")
-    placed = tables.keep(long.select("value", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed-long")
-    mixed = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("value")
-    pairs = _sharing_rare_shingles(placed.join(mixed, "value").select("node", "root").distinct(), sets, tables, similarity)
-    likely = tables.keep(_likely(pairs, sketches, similarity, k), "pairs-long")
-    return links.union(tables.keep(_confirm(likely, sets, similarity), "links-long"))
+    open_nodes = placed.join(mixed, "value").select("node", "root").distinct()
+    pairs = tables.keep(_sharing_rare_shingles(sets.join(open_nodes, "node"), tables, similarity), "pairs-rare")
+    likely = tables.keep(_likely(pairs, sketches, similarity, k), "pairs-mixed")
+    return links.union(tables.keep(_confirm(likely, sets, similarity), "links-mixed"))
 
 
-def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, tables: RunTables, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of ``nodes`` (``node, root``) with different roots, all similar ones among them.
+def _sharing_rare_shingles(sets: DataFrame, tables: RunTables, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of ``sets`` (``node, shingles, root``) with different roots, all similar ones among them.
 
     With all shingles in one order, rarest first, the first one that two sets
-    share bounds their overlap by what follows it in either set. So it stands
-    near the start of both, and the nearer the more alike their sizes are.
+    share bounds their overlap by what follows it in either. So it stands near
+    the start of both, and the nearer the more alike their sizes are.
     """
     percent = round(100 * similarity)
+    sets = tables.keep(sets.select("node", "root", "shingles"), "open")
     counts = sets.select(F.explode("shingles").alias("s")).groupBy(F.col("s").bitwiseAND(CLASSES - 1).alias("class")).count().toArrow()
     held = np.zeros(CLASSES, dtype=np.int64)
     held[counts["class"].to_numpy()] = counts["count"].to_numpy()
@@ -197,30 +179,27 @@ def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, tables: RunTables,
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for i in range(batch.num_rows):
-                values = batch.column(1)[i].values.to_numpy()
+            for shingles in batch.column(2):
+                values = shingles.values.to_numpy()
                 order = np.lexsort((values, held[values & (CLASSES - 1)]))
                 found.append(values[order[:len(values) - -(-percent * len(values) // 100) + 1]])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(batch.column(1).value_lengths(), pa.int64()), _lists(found)], ["node", "size", "rare"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(batch.column(2).value_lengths(), pa.int64()), _lists(found)], ["node", "root", "size", "rare"])
 
-    rare = tables.keep(sets.mapInArrow(rarest, "node long, size long, rare array<long>").join(nodes, "node"), "rare")
-    entries = rare.select("node", "root", "size", F.posexplode("rare").alias("at", "shingle"))
+    listed = sets.mapInArrow(rarest, "node long, root long, size long, rare array<long>").select("node", "root", "size", F.posexplode("rare").alias("at", "shingle"))
+    entries = tables.keep(listed.select("shingle", "node", "root", "size", (F.col("size") - F.col("at")).alias("left")), "rare")
     # Pairs within a list's largest component are left out from the start.
     largest = entries.groupBy("shingle", "root").count().groupBy("shingle").agg(F.count("*").alias("roots"), F.max_by("root", F.struct("count", "root")).alias("largest")).where("roots > 1")
-    shared = tables.keep(entries.join(largest.drop("roots"), "shingle").withColumn("inside", (F.col("root") == F.col("largest")).cast("int")).drop("largest"), "rare-shared")
-
-    band = lambda size: F.floor(F.ln(size) * BANDS)
-    left = F.col("size") - F.col("at")
-    least = F.ceil(F.col("size") * percent / 100)
-    most = F.least("size", F.floor(left * (100 + percent) / percent) - F.col("size"))
-    smaller = shared.where(left * (100 + percent) >= 2 * percent * F.col("size")).select("shingle", band(F.col("size")).alias("band"), "inside", F.struct("node", "root", "size", "at").alias("y"))
-    larger = (
-        shared.where(most >= least).select("shingle", F.explode(F.sequence(band(least), band(most))).alias("band"), F.struct("node", "root", "size", "at").alias("x"), "inside")
-        .withColumn("inside", F.explode(F.when(F.col("inside") == 1, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))))
-    )
-    enough = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) * (100 + percent) >= percent * (F.col("x.size") + F.col("y.size"))
-    pairs = larger.join(smaller, ["shingle", "band", "inside"]).where((F.col("x.root") != F.col("y.root")) & (F.col("y.size") <= F.col("x.size")) & enough)
-    return tables.keep(pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "pairs-rare")
+    shared = tables.keep(entries.join(largest.drop("roots"), "shingle").withColumn("inside", F.col("root") == F.col("largest")).drop("largest"), "rare-shared")
+
+    # Similar sets are in the same band of sizes or in neighbouring ones.
+    band = F.floor(F.ln("size") / -np.log(similarity)).cast("int")
+    entry = F.struct("node", "root", "size", "left")
+    smaller = shared.select("shingle", band.alias("band"), "inside", entry.alias("y"))
+    larger = shared.select("shingle", F.explode(F.array(band, band - 1)).alias("band"), F.col("inside").alias("x_inside"), entry.alias("x"))
+    enough = F.least("x.left", "y.left") * (100 + percent) >= percent * (F.col("x.size") + F.col("y.size"))
+    apart = ~(F.col("x_inside") & F.col("inside")) & (F.col("x.root") != F.col("y.root"))
+    pairs = larger.join(smaller, ["shingle", "band"]).where(apart & (F.col("y.size") <= F.col("x.size")) & enough)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def _least_estimate(similarity: float, k: int) -> float:
@@ -228,55 +207,6 @@ def _least_estimate(similarity: float, k: int) -> float:
     return similarity - 5 * (similarity * (1 - similarity) / k) ** 0.5
 
 
-def _overlapping(least: float, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of a member and a hub from two components whose estimated similarity is at least ``least``.
-
-    Up to the smaller of their greatest values, both sketches are complete, so
-    what they hold there is a random draw from the union of the sets.
-    """
-    padding = np.iinfo(np.int64).max
-
-    def padded(sizes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sketches as rows, and the value up to which each is complete."""
-        rows = np.full((len(sizes), k), padding)
-        rows[np.arange(k) < sizes[:, None]] = values
-        return rows, rows[:, -1]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.empty((0, 2), dtype=np.int64)]
-            for i in range(batch.num_rows):
-                (nodes, roots, sizes, values), (hub_nodes, hub_roots, hub_sizes, hub_values) = (_unpack(batch.column(c)[i].values) for c in (0, 1))
-                known, place = np.unique(hub_values, return_inverse=True)
-                hubs = np.zeros((len(hub_nodes), len(known)), dtype=np.float32)
-                hubs[np.repeat(np.arange(len(hub_nodes)), hub_sizes), place] = 1
-                at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-                hit = known[at] == values
-                members = np.zeros((len(nodes), len(known)), dtype=np.float32)
-                members[np.repeat(np.arange(len(nodes)), sizes)[hit], at[hit]] = 1
-                both = members @ hubs.T
-                member, hub = np.nonzero((both >= least * np.minimum(sizes[:, None], hub_sizes)) & (roots[:, None] != hub_roots))
-                (sketches, ends), (hub_sketches, hub_ends) = padded(sizes, values), padded(hub_sizes, hub_values)
-                # In parts, as each pair takes two sketches of memory.
-                for part in range(0, len(member), PAIRS_AT_ONCE):
-                    m, h = member[part:part + PAIRS_AT_ONCE], hub[part:part + PAIRS_AT_ONCE]
-                    end = np.minimum(ends[m], hub_ends[h])[:, None]
-                    held = lambda rows: ((rows <= end) & (rows < padding)).sum(axis=1)
-                    shared = both[m, h]
-                    likely = shared >= least * (held(sketches[m]) + held(hub_sketches[h]) - shared)
-                    found.append(np.sort(np.stack([nodes[m[likely]], hub_nodes[h[likely]]], axis=1), axis=1))
-            pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    return compare
-
-
-def _unpack(entries: pa.StructArray) -> tuple[np.ndarray, ...]:
-    """Nodes, roots, sketch sizes and all sketch values of a list's entries."""
-    node, root, sketch = entries.flatten()
-    return node.to_numpy(), root.to_numpy(), sketch.value_lengths().to_numpy(), sketch.flatten().to_numpy()
-
-
 def _side(frame: DataFrame, node: str, column: str) -> DataFrame:
     return frame.select(F.col("node").alias(node), F.col(column).alias(f"{column}_{node}"))
 
