@@ -6,8 +6,8 @@ its result every 60 seconds (``LIVE_TRIGGER_SECONDS``):
 * dimension counts: storable rows, cut to the millisecond, deduplicated on
   ``(value, created)`` with state, then counted per value;
 * type series: the same deduplication, counted per minute and type;
-* post count series: the last write per tweet id is tracked in state, and a
-  rewrite that moves a post to another minute moves its count;
+* post count series: a log holds the last write per tweet id, and a rewrite
+  that moves a post to another minute moves its count;
 * distinct posts per minute: ``(minute, tweet_id)`` deduplicated with state.
 
 None of them uses a watermark to drop rows: a late row is counted however far
@@ -20,20 +20,15 @@ the checkpoint after a stop, so a restart neither loses nor double-counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedstats.functions.timecols import floor_to_interval, to_store_precision
 from feedstats.operators import classify, metrics
 from feedstats.operators.decode import decode_messages
-from feedstats.operators.store import storable
+from feedstats.operators.store import latest_by_key, storable
 from feedstats.streaming import snapshots
 from feedstats.streaming.runner import with_trigger
 
@@ -138,57 +133,31 @@ def read_recent_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- post count series -----------------------------------------------------
 
-_POST_STATE = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("seq", T.LongType()), T.StructField("minute", T.LongType())]
-)
-_MOVES = T.StructType([T.StructField("minute", T.LongType()), T.StructField("delta", T.LongType())])
-
-
-def _track_latest_write(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per tweet id: keep the greatest (batch_id, seq) write; emit count moves."""
-    best = None
-    for pdf in batches:
-        n = len(pdf)
-        if n == 0:
-            continue
-        b = pdf["batch_id"].to_numpy()
-        s = pdf["seq"].to_numpy()
-        i = int(np.lexsort((s, b))[-1]) if n > 1 else 0
-        cand = (int(b[i]), int(s[i]))
-        if best is None or cand > best[:2]:
-            m = pdf["minute"].iat[i]
-            best = (cand[0], cand[1], None if pd.isna(m) else int(m))
-    if best is None:
-        return
-    old_minute = None
-    if state.exists:
-        old = state.get
-        if (int(old[0]), int(old[1])) >= best[:2]:
-            return
-        old_minute = None if old[2] is None else int(old[2])
-    state.update(best)
-    if old_minute == best[2]:
-        return
-    minutes, deltas = [], []
-    if old_minute is not None:
-        minutes.append(old_minute)
-        deltas.append(-1)
-    if best[2] is not None:
-        minutes.append(best[2])
-        deltas.append(1)
-    yield pd.DataFrame({"minute": np.array(minutes, dtype=np.int64), "delta": np.array(deltas, dtype=np.int64)})
-
-
-def _merge_moves(moves: DataFrame, epoch: int, folder: str) -> None:
-    spark = moves.sparkSession
-    previous = snapshots.read_latest(spark, folder, MINUTE_COUNTS, before=epoch)
-    delta = moves.groupBy("minute").agg(F.sum("delta").alias("delta")).select(
-        F.timestamp_micros("minute").alias("minute"), "delta"
-    )
-    merged = previous.join(delta, "minute", "full").select(
-        "minute", (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0))).cast("long").alias("count")
-    )
-    snapshots.append_snapshot(merged, folder, epoch)
+LAST_WRITES = "tweet_id bigint, batch_id bigint, seq bigint, minute timestamp, epoch bigint"
+
+
+def _last_writes(writes: DataFrame) -> DataFrame:
+    return latest_by_key(writes, ["tweet_id"], ["batch_id", "seq"], ["batch_id", "seq", "minute"])
+
+
+def _add_moves(writes: DataFrame, epoch: int, folder: str) -> None:
+    """Log the last write of each post in a micro-batch, and add what it moves to the previous counts."""
+    spark, log = writes.sparkSession, f"{folder}/last_writes"
+    timed = writes.select("tweet_id", "batch_id", "seq", floor_to_interval("created", 60).alias("minute"))
+    _last_writes(timed).withColumn("epoch", F.lit(int(epoch)).cast("long")).write.mode("append").partitionBy("epoch").parquet(log)
+    logged = spark.read.schema(LAST_WRITES).parquet(log)
+    new = logged.where(F.col("epoch") == epoch)
+    low, high = new.agg(F.min("tweet_id"), F.max("tweet_id")).first()
+    # Ids grow with time, so the range leaves out most of the log's files.
+    earlier = logged.where((F.col("epoch") < epoch) & F.col("tweet_id").between(F.lit(low), F.lit(high)))
+    both = _last_writes(new).join(_last_writes(earlier).select("tweet_id", F.struct("batch_id", "seq").alias("before"), F.col("minute").alias("left")), "tweet_id", "left")
+    moved = both.where(F.col("before").isNull() | (F.struct("batch_id", "seq") > F.col("before")))
+    moves = moved.select(F.explode(F.array(F.struct(F.col("left").alias("minute"), F.lit(-1).alias("delta")), F.struct("minute", F.lit(1).alias("delta")))).alias("m")).select("m.*")
+    delta = moves.where("minute IS NOT NULL").groupBy("minute").agg(F.sum("delta").alias("delta"))
+    counts = f"{folder}/counts"
+    merged = snapshots.read_latest(spark, counts, MINUTE_COUNTS, before=epoch).join(delta, "minute", "full")
+    total = F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0))
+    snapshots.append_snapshot(merged.select("minute", total.cast("long").alias("count")), counts, epoch)
 
 
 def start_post_count_series(
@@ -196,29 +165,17 @@ def start_post_count_series(
 ) -> StreamingQuery:
     """Keep per-minute counts of stored posts current from a post-write stream.
 
-    The state per tweet id is its last write's ``(batch_id, seq)`` and
-    minute; a newer write that changes the minute emits -1 for the old minute
-    and +1 for the new one, and each micro-batch adds its moves to the
-    previous snapshot. A replayed write is not newer, so it moves nothing.
+    A log keeps, for each micro-batch, the last write of every post in it: its
+    ``(batch_id, seq)`` and minute. A write that is newer than those logged
+    before takes 1 from the old minute and adds 1 to the new one, and each
+    micro-batch adds its moves to the previous snapshot. A replayed write is not
+    newer, so it moves nothing.
     """
-    keyed = writes.filter(F.col("tweet_id").isNotNull()).select(
-        "tweet_id",
-        "batch_id",
-        "seq",
-        F.unix_micros(floor_to_interval("created", 60)).alias("minute"),
-    )
-    moves = keyed.groupBy("tweet_id").applyInPandasWithState(
-        _track_latest_write, _MOVES, _POST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = moves.writeStream.outputMode("append").foreachBatch(
-        lambda df, epoch: _merge_moves(df, epoch, folder)
-    ).option("checkpointLocation", checkpoint)
+    writer = writes.writeStream.foreachBatch(lambda df, epoch: _add_moves(df, epoch, folder)).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger_seconds).start()
 
 
 def read_post_count_series(spark: SparkSession, folder: str) -> DataFrame:
     """The current series, from the first to the last minute holding a post."""
-    counts = snapshots.read_latest(spark, folder, MINUTE_COUNTS).filter(F.col("count") > 0)
+    counts = snapshots.read_latest(spark, f"{folder}/counts", MINUTE_COUNTS).filter(F.col("count") > 0)
     return metrics.fill_minutes(counts)
-
-

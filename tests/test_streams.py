@@ -126,6 +126,16 @@ def test_post_count_series_follows_moves(spark, scratch):
     assert got == [(t(2), 1), (t(3), 1)]
 
 
+def test_post_counts_ignore_repeated_and_empty_batches(spark, scratch):
+    t = lambda m: dt.datetime(2024, 1, 1, 0, m)
+    batch = lambda *rows: spark.createDataFrame(rows, "tweet_id long, created timestamp, batch_id long, seq long")
+    batches = [batch((1, t(0), 5, 1), (2, t(0), 5, 2), (None, t(1), 5, 3)), batch((1, t(2), 6, 1), (2, t(3), 4, 9)), batch((2, t(1), 7, 1)).limit(0)]
+    for epoch, again in enumerate((1, 2, 1)):
+        for _ in range(again):
+            live._add_moves(batches[epoch], epoch, scratch)
+    assert [tuple(r) for r in live.read_post_count_series(spark, scratch).orderBy("minute").collect()] == [(t(0), 1), (t(1), 0), (t(2), 1)]
+
+
 def test_live_counts_restart_from_checkpoint(spark, scratch):
     t0 = dt.datetime(2024, 1, 1)
     pieces = [
