@@ -16,6 +16,7 @@ How pairs are found without comparing everyone in a long list:
    link. Their full sets are listed by their rarest shingles only: as many as it
    takes for two similar sets to meet in one. What many documents share, such as
    a licence or a template, is then in no list, and no similar pair is missed.
+   Here too, lists meet their hubs first, so that few pairs of a family are left.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from feedstats.llm.components import connected_components
 from feedstats.llm.storage import RunTables, read_corpus_table
@@ -43,6 +44,8 @@ LEAST_SHARED = 0.2
 FEW = 12
 # Values are ordered by how many fall into the same one of so many classes by hash.
 CLASSES = 1 << 18
+# So many members stand for a list's largest component before all pairs are looked at.
+RARE_HUBS = 16
 
 
 def shingle_sets(texts: list[bytes | None], size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -158,17 +161,21 @@ def _find_links(lists: DataFrame, nodes: DataFrame, docs: DataFrame, tables: Run
     placed = tables.keep(lists.select("value", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
     mixed = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("value")
     open_nodes = placed.join(mixed, "value").select("node", "root").distinct()
-    pairs = tables.keep(_sharing_rare_shingles(sets.join(open_nodes, "node"), tables, similarity), "pairs-rare")
+    rare = _rare_shingles(sets.join(open_nodes, "node"), tables, similarity)
+    links = links.union(tables.keep(_confirm(tables.keep(_pairs_with_hubs(rare, similarity), "pairs-rare-hubs"), sets, similarity), "links-rare-hubs"))
+    roots = connected_components(links, tables, "groups-rare")
+    rare = rare.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    pairs = tables.keep(_sharing_rare_shingles(rare, tables, similarity), "pairs-rare")
     likely = tables.keep(_likely(pairs, sketches, similarity, k), "pairs-mixed")
     return links.union(tables.keep(_confirm(likely, sets, similarity), "links-mixed"))
 
 
-def _sharing_rare_shingles(sets: DataFrame, tables: RunTables, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of ``sets`` (``node, shingles, root``) with different roots, all similar ones among them.
+def _rare_shingles(sets: DataFrame, tables: RunTables, similarity: float) -> DataFrame:
+    """The rarest shingles of ``sets`` (``node, shingles, root``): ``shingle, node, root, size, left``.
 
-    With all shingles in one order, rarest first, the first one that two sets
-    share bounds their overlap by what follows it in either. So it stands near
-    the start of both, and the nearer the more alike their sizes are.
+    All shingles have one order, rarest first, and ``left`` counts those of the
+    set from this one on. Each set lists as many as it takes for two similar
+    ones to share one.
     """
     percent = round(100 * similarity)
     sets = tables.keep(sets.select("node", "root", "shingles"), "open")
@@ -186,7 +193,37 @@ def _sharing_rare_shingles(sets: DataFrame, tables: RunTables, similarity: float
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(batch.column(2).value_lengths(), pa.int64()), _lists(found)], ["node", "root", "size", "rare"])
 
     listed = sets.mapInArrow(rarest, "node long, root long, size long, rare array<long>").select("node", "root", "size", F.posexplode("rare").alias("at", "shingle"))
-    entries = tables.keep(listed.select("shingle", "node", "root", "size", (F.col("size") - F.col("at")).alias("left")), "rare")
+    return tables.keep(listed.select("shingle", "node", "root", "size", (F.col("size") - F.col("at")).alias("left")), "rare")
+
+
+def _may_be_similar(x: str, y: str, similarity: float) -> Column:
+    """Whether what follows a shared shingle in two sets is enough for them to be similar."""
+    percent = round(100 * similarity)
+    return F.least(f"{x}.left", f"{y}.left") * (100 + percent) >= percent * (F.col(f"{x}.size") + F.col(f"{y}.size"))
+
+
+def _pairs_with_hubs(entries: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of a list's members with up to ``RARE_HUBS`` of its largest component, others in each list.
+
+    A family of near copies has many lists, so most of its members meet one
+    that they are linked with, and fewer pairs within the family are left.
+    """
+    chance = F.xxhash64("node", "shingle")
+    some = entries.groupBy("shingle", "root", F.pmod(chance, F.lit(RARE_HUBS)).alias("part")).agg(F.count("*").alias("n"), F.max_by(F.struct("node", "size", "left"), chance).alias("y"))
+    components = some.groupBy("shingle", "root").agg(F.sum("n").alias("n"), F.collect_list("y").alias("hubs"))
+    largest = components.groupBy("shingle").agg(F.max_by(F.struct("root", "hubs"), F.struct("n", "root")).alias("top"), F.count("*").alias("roots")).where("roots > 1")
+    met = entries.join(largest, "shingle").where(F.col("root") != F.col("top.root")).select(F.struct("node", "size", "left").alias("x"), F.explode("top.hubs").alias("y"))
+    pairs = met.where(_may_be_similar("x", "y", similarity))
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def _sharing_rare_shingles(entries: DataFrame, tables: RunTables, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of nodes with different roots, all similar ones among them, from their ``_rare_shingles``.
+
+    The first shingle that two sets share bounds their overlap by what follows
+    it in either. So it stands near the start of both, and the nearer the more
+    alike their sizes are.
+    """
     # Pairs within a list's largest component are left out from the start.
     largest = entries.groupBy("shingle", "root").count().groupBy("shingle").agg(F.count("*").alias("roots"), F.max_by("root", F.struct("count", "root")).alias("largest")).where("roots > 1")
     shared = tables.keep(entries.join(largest.drop("roots"), "shingle").withColumn("inside", F.col("root") == F.col("largest")).drop("largest"), "rare-shared")
@@ -196,9 +233,8 @@ def _sharing_rare_shingles(sets: DataFrame, tables: RunTables, similarity: float
     entry = F.struct("node", "root", "size", "left")
     smaller = shared.select("shingle", band.alias("band"), "inside", entry.alias("y"))
     larger = shared.select("shingle", F.explode(F.array(band, band - 1)).alias("band"), F.col("inside").alias("x_inside"), entry.alias("x"))
-    enough = F.least("x.left", "y.left") * (100 + percent) >= percent * (F.col("x.size") + F.col("y.size"))
     apart = ~(F.col("x_inside") & F.col("inside")) & (F.col("x.root") != F.col("y.root"))
-    pairs = larger.join(smaller, ["shingle", "band"]).where(apart & (F.col("y.size") <= F.col("x.size")) & enough)
+    pairs = larger.join(smaller, ["shingle", "band"]).where(apart & (F.col("y.size") <= F.col("x.size")) & _may_be_similar("x", "y", similarity))
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
