@@ -17,8 +17,9 @@ def expand(rows: np.ndarray, begins: np.ndarray, sizes: np.ndarray, flat: np.nda
 class PieceMemory:
     """Ids by 64-bit hash, as arrays, so that a million pieces take some tens of megabytes.
 
-    With more than ``most`` pieces it starts afresh, which bounds its memory
-    and changes no result.
+    A hash's place in the table is given by its first bits; if that is taken, it
+    has the next free one. With more than ``most`` pieces the memory starts
+    afresh, which bounds it and changes no result.
     """
 
     def __init__(self, kind: type, most: int = 1_000_000) -> None:
@@ -26,33 +27,75 @@ class PieceMemory:
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes = np.empty(0, dtype=np.uint64)
-        self.row = np.empty(0, dtype=np.int64)
+        self._make_table(16)
         self.begins, self.sizes = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         self.ids = np.empty(0, dtype=self.kind)
 
+    def _make_table(self, bits: int) -> None:
+        self.bits = bits
+        self.hashes = np.zeros(1 << bits, dtype=np.uint64)  # 0: a free place
+        self.row = np.zeros(1 << bits, dtype=np.int32)
+
+    def _places(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The row of each hash, -1 for those not in the table."""
+        at = self._places(hashes)
+        held = self.hashes[at]
+        rows = np.where(held == hashes, self.row[at], -1)
+        left = np.flatnonzero((held != hashes) & (held != 0))
+        at = at[left]
+        while len(left):
+            at = (at + 1) & (len(self.hashes) - 1)
+            held, sought = self.hashes[at], hashes[left]
+            hit = held == sought
+            rows[left[hit]] = self.row[at[hit]]
+            on = ~hit & (held != 0)
+            left, at = left[on], at[on]
+        return rows
+
+    def _add(self, hashes: np.ndarray, rows: np.ndarray) -> None:
+        """Put distinct hashes that are not in the table there."""
+        at = self._places(hashes)
+        while len(hashes):
+            free = self.hashes[at] == 0
+            self.hashes[at[free]] = hashes[free]
+            # Of several hashes for one free place, the last has got it.
+            placed = self.hashes[at] == hashes
+            self.row[at[placed]] = rows[placed]
+            hashes, rows, at = hashes[~placed], rows[~placed], (at[~placed] + 1) & (len(self.hashes) - 1)
+
+    def _make_room(self, pieces: int) -> None:
+        """Keep at least three of eight places free."""
+        bits = self.bits
+        while 8 * pieces > 5 << bits:
+            bits += 1
+        if bits > self.bits:
+            used = self.hashes != 0
+            hashes, rows = self.hashes[used], self.row[used]
+            self._make_table(bits)
+            self._add(hashes, rows)
+
     def encode(self, hashes: np.ndarray, learn: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the pieces in a row, and how many each piece has.
 
         ``learn`` gets the positions of pieces that are new, each once, and
         returns their ids in the same form.
         """
-        if len(self.hashes) > self.most:
+        if len(self.sizes) > self.most:
             self._forget()
-        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        at = np.searchsorted(self.hashes, distinct)
-        fresh = np.ones(len(distinct), dtype=bool)
-        inside = at < len(self.hashes)
-        fresh[inside] = self.hashes[at[inside]] != distinct[inside]
-        rows = np.empty(len(distinct), dtype=np.int64)
-        rows[~fresh] = self.row[at[~fresh]]
-        if fresh.any():
-            ids, sizes = learn(first[fresh])
-            rows[fresh] = len(self.sizes) + np.arange(len(sizes))
-            self.hashes = np.insert(self.hashes, at[fresh], distinct[fresh])
-            self.row = np.insert(self.row, at[fresh], rows[fresh])
+        hashes = np.maximum(hashes, np.uint64(1))
+        rows = self._find(hashes)
+        new = np.flatnonzero(rows < 0)
+        if len(new):
+            distinct, first, inverse = np.unique(hashes[new], return_index=True, return_inverse=True)
+            ids, sizes = learn(new[first])
+            fresh = len(self.sizes) + np.arange(len(sizes))
+            rows[new] = fresh[inverse]
+            self._make_room(len(self.sizes) + len(sizes))
+            self._add(distinct, fresh)
             self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
             self.ids = np.concatenate([self.ids, ids])
-        rows = rows[inverse]
         return expand(rows, self.begins, self.sizes, self.ids), self.sizes[rows]

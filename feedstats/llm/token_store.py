@@ -45,6 +45,7 @@ PAIRS_A_TURN = 2048
 MIN_GAIN = 0.01
 JOINED_PIECES = 32
 SYMBOLS = 1 << 16
+NO_PAIR = 0xFFFFFFFF  # two equal symbols, which are never replaced
 
 BLOCK_SCHEMA = "part int, block int, n_ids int, total long, doc_ids binary, lengths binary, firsts binary, rules binary, expanded binary, symbols binary"
 
@@ -122,61 +123,71 @@ class PieceEncoder:
         return np.split(ids, np.append(0, np.cumsum(held))[pieces.first[1:-1]])
 
 
-def _frequent_pairs(symbols: np.ndarray, last: np.ndarray, most: int) -> np.ndarray:
-    """Up to ``most`` of the most frequent pairs, as ``left << 16 | right``, that can be replaced at once.
+def _frequent_pairs(pairs: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` of the most frequent ``pairs``, given as ``left << 16 | right``, that can be replaced at once.
 
     No symbol is the left one of a pair and the right one of another, so no two
-    of their places overlap. Pairs across the end of a document don't count.
+    of their places overlap. ``NO_PAIR`` doesn't count.
     """
-    pairs = ((symbols[:-1].astype(np.uint32) << 16) | symbols[1:])[~last[:-1]]
-    pairs.sort()
-    begins = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]])) if len(pairs) else np.empty(0, np.int64)
-    counts = np.diff(np.append(begins, len(pairs)))
-    often = np.flatnonzero(counts >= MIN_PAIRS)
-    often = often[np.argsort(-counts[often], kind="stable")][:2 * PAIRS_A_TURN]
+    n_symbols, pairs = len(pairs) + 1, np.sort(pairs)
+    pairs = pairs[:np.searchsorted(pairs, np.uint32(NO_PAIR))]
+    # A pair that is frequent enough fills MIN_PAIRS places in a row.
+    often = pairs[MIN_PAIRS - 1:][pairs[MIN_PAIRS - 1:] == pairs[:1 - MIN_PAIRS]]
+    begins = np.flatnonzero(np.concatenate([[True], often[1:] != often[:-1]])) if len(often) else np.empty(0, np.int64)
+    counts = np.diff(np.append(begins, len(often))) + MIN_PAIRS - 1
+    first = np.argsort(-counts, kind="stable")[:2 * PAIRS_A_TURN]
     lefts, rights, chosen, gained = set(), set(), [], 0
-    for pair, count in zip(pairs[begins[often]].tolist(), counts[often].tolist()):
+    for pair, count in zip(often[begins[first]].tolist(), counts[first].tolist()):
         left, right = pair >> 16, pair & 0xFFFF
         if left != right and left not in rights and right not in lefts and len(chosen) < most:
             lefts.add(left)
             rights.add(right)
             chosen.append(pair)
             gained += count
-    return np.array(chosen if gained >= MIN_GAIN * len(symbols) else [], dtype=np.uint32)
+    return np.array(chosen if gained >= MIN_GAIN * n_symbols else [], dtype=np.uint32)
 
 
-def compress(symbols: np.ndarray, last: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Re-Pair: the shortened ``symbols`` with their ``last`` marks (end of a document), and the pair behind each new symbol."""
+def compress(symbols: np.ndarray, ends: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Re-Pair: the shortened ``symbols``, the places in them where documents end (now ``ends``), and the pair behind each new symbol."""
     rules = np.empty(0, dtype=np.uint32)
-    while len(chosen := _frequent_pairs(symbols, last, min(PAIRS_A_TURN, SYMBOLS - n_ids - len(rules)))):
+    while True:
+        pairs = symbols[:-1].astype(np.uint32)
+        pairs <<= 16
+        pairs |= symbols[1:]
+        pairs[ends[:-1]] = NO_PAIR
+        chosen = _frequent_pairs(pairs, min(PAIRS_A_TURN, SYMBOLS - n_ids - len(rules)))
+        if not len(chosen):
+            return symbols, ends, rules
+        # The new symbols in a table with a row for each left symbol and a column for each right one.
+        lefts, rights = np.unique(chosen >> 16), np.unique(chosen & 0xFFFF)
+        row, column = np.zeros(SYMBOLS, dtype=np.int32), np.zeros(SYMBOLS, dtype=np.int32)
+        row[lefts], column[rights] = np.arange(len(lefts)) * len(rights), np.arange(len(rights))
+        new = np.zeros(len(lefts) * len(rights), dtype=np.uint16)
+        new[row[chosen >> 16] + column[chosen & 0xFFFF]] = n_ids + len(rules) + np.arange(len(chosen))
         left, right = np.zeros(SYMBOLS, dtype=bool), np.zeros(SYMBOLS, dtype=bool)
-        left[chosen >> 16], right[chosen & 0xFFFF] = True, True
-        order = np.argsort(chosen)
-        at = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]] & ~last[:-1])
-        pair = (symbols[at].astype(np.uint32) << 16) | symbols[at + 1]
-        rank = np.minimum(np.searchsorted(chosen[order], pair), len(chosen) - 1)
-        hit = chosen[order][rank] == pair
-        at = at[hit]
-        symbols, last = symbols.copy(), last.copy()
-        symbols[at] = n_ids + len(rules) + order[rank[hit]]
-        last[at] = last[at + 1]
+        left[lefts], right[rights] = True, True
+        maybe = left[symbols[:-1]]
+        maybe &= right[symbols[1:]]
+        maybe[ends[:-1]] = False
+        at = np.flatnonzero(maybe)
+        to = new[row[symbols[at]] + column[symbols[at + 1]]]
+        at, to = at[to > 0], to[to > 0]
+        symbols = symbols.copy()
+        symbols[at] = to
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
+        symbols, ends = symbols[keep], ends - np.searchsorted(at, ends)
         rules = np.concatenate([rules, chosen])
-    return symbols, last, rules
 
 
 def write_block(part: int, block: int, doc_ids: list[int], ids: list[np.ndarray], n_ids: int) -> dict:
     """A row of ``BLOCK_SCHEMA`` that holds the ids of some documents."""
     lengths = np.array([len(i) for i in ids], dtype=np.uint32)
-    last = np.zeros(int(lengths.sum()), dtype=bool)
-    last[np.cumsum(lengths, dtype=np.int64) - 1] = True
-    symbols, last, rules = compress(np.concatenate(ids), last, n_ids)
+    symbols, ends, rules = compress(np.concatenate(ids), np.cumsum(lengths, dtype=np.int64) - 1, n_ids)
     sizes = np.ones(n_ids + len(rules), dtype=np.uint32)
     for i, rule in enumerate(rules.tolist(), n_ids):
         sizes[i] = sizes[rule >> 16] + sizes[rule & 0xFFFF]
-    firsts = np.concatenate([[0], np.flatnonzero(last)[:-1] + 1]).astype(np.uint32)
+    firsts = np.concatenate([[0], ends[:-1] + 1]).astype(np.uint32)
     pairs = np.stack([rules >> 16, rules & 0xFFFF], axis=1).astype("<u2")
     binary = {"doc_ids": np.array(doc_ids, dtype="<i8"), "lengths": lengths, "firsts": firsts, "rules": pairs, "expanded": sizes[n_ids:], "symbols": symbols}
     return {"part": part, "block": block, "n_ids": n_ids, "total": int(lengths.sum())} | {k: v.tobytes() for k, v in binary.items()}
@@ -207,7 +218,11 @@ class BlockReader:
 
 @functools.lru_cache(maxsize=1)
 def _encoder(path: str) -> PieceEncoder:
-    """One encoder for all tasks of a worker process, as it remembers pieces."""
+    """One encoder for all tasks of a worker process, as it remembers pieces.
+
+    Spark runs a task on each core, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceEncoder(path)
 
 

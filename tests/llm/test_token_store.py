@@ -61,3 +61,10 @@ def test_blocks_shrink_and_open_at_any_document():
     assert len(row["symbols"]) < 2 * sum(map(len, docs)) / 4
     reader = token_store.BlockReader(row)
     assert all((reader.document(i) == docs[i]).all() for i in (299, 0, 150))
+
+
+def test_tasks_keep_to_their_core(monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    token_store._encoder.cache_clear()
+    token_store._encoder(PATH)
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
